@@ -24,7 +24,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return round(v, digits) + 0.0
     if isinstance(v, list):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wheelhouse.operators import clean, report
+from wheelhouse.operators import bikes, clean, quality, report, stations
+from wheelhouse.operators import trips as trip_ops
+from wheelhouse.operators import weather as weather_ops
 from wheelhouse.sources.tables import read_table
 
 
@@ -48,3 +50,148 @@ def daily_report_as_written(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.calendar_daily_report(rides_fact(spark, folder), city_weather_clean(spark, folder))
+
+
+# Trip analytics --------------------------------------------------------------
+
+
+def monthly_member_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_ops.monthly_member_trips(rides_fact(spark, folder))
+
+
+def hourly_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_ops.hourly_weekday_profile(rides_fact(spark, folder))
+
+
+def year_over_year_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_ops.year_over_year_monthly(rides_fact(spark, folder))
+
+
+def duration_stats_exact(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_ops.duration_stats_exact(rides_fact(spark, folder))
+
+
+def duration_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_ops.duration_consistency(rides_fact(spark, folder))
+
+
+def long_trip_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_ops.long_trip_outliers(rides_fact(spark, folder))
+
+
+def concurrent_trips_peak(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_ops.concurrent_trips_peak(rides_fact(spark, folder))
+
+
+def bike_usage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return bikes.bike_usage_summary(rides_fact(spark, folder))
+
+
+def bike_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    return bikes.bike_relocations(rides_fact(spark, folder))
+
+
+def bike_idle_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return bikes.bike_idle_gaps(rides_fact(spark, folder))
+
+
+def station_daily_departures(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.station_daily_departures(rides_fact(spark, folder))
+
+
+def station_daily_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.station_daily_net_flow(rides_fact(spark, folder))
+
+
+def station_running_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.station_running_balance(stations.station_daily_net_flow(rides_fact(spark, folder)))
+
+
+def od_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.od_pair_counts(rides_fact(spark, folder))
+
+
+def top_start_stations_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.top_start_stations_monthly(rides_fact(spark, folder))
+
+
+def round_trips_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.round_trips_by_station(rides_fact(spark, folder))
+
+
+def casual_share_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.casual_share_by_station(rides_fact(spark, folder))
+
+
+def station_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.station_peak_hour(rides_fact(spark, folder))
+
+
+def station_names_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.station_names_latest(rides_fact(spark, folder))
+
+
+def station_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.station_name_history(rides_fact(spark, folder))
+
+
+# Data quality ------------------------------------------------------------------
+
+
+def dedup_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dedup_trips(trips(spark, folder))
+
+
+def repeated_trip_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_trip_ids(trips(spark, folder))
+
+
+def late_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_trips(trips(spark, folder))
+
+
+def source_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.source_file_manifest(trips(spark, folder))
+
+
+def user_type_census(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.user_type_census(trips(spark, folder))
+
+
+def required_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.required_key_check(trips(spark, folder))
+
+
+# Weather -------------------------------------------------------------------------
+
+
+def weather_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_ops.weather_dedup(clean_weather(spark, folder))
+
+
+def weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_ops.weather_gaps(clean_weather(spark, folder))
+
+
+def weather_quality_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_ops.weather_quality_flags(weather(spark, folder))
+
+
+def weather_fill_forward(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_ops.weather_fill_forward(clean_weather(spark, folder))
+
+
+def city_weather_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_ops.city_weather_daily(clean_weather(spark, folder))
+
+
+def rolling_7day_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_ops.rolling_7day_trips(rides_fact(spark, folder))
+
+
+def trips_by_temperature_band(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_ops.trips_by_temperature_band(rides_fact(spark, folder), clean_weather(spark, folder))
+
+
+def precipitation_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_ops.precipitation_effect(rides_fact(spark, folder), clean_weather(spark, folder))
