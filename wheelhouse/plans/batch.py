@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wheelhouse.operators import bikes, clean, quality, report, stations
 from wheelhouse.operators import trips as trip_ops
 from wheelhouse.operators import weather as weather_ops
+from wheelhouse.operators import files as files_ops
+from wheelhouse.operators import links as links_ops
+from wheelhouse.operators import members as members_ops
+from wheelhouse.plans import ingest, loads, workflow
+from wheelhouse.session import run_folder
+from wheelhouse.sources import archives
+from wheelhouse.sources.storage import stored
 from wheelhouse.sources.tables import read_table
 
 
@@ -195,3 +202,107 @@ def trips_by_temperature_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def precipitation_effect(spark: SparkSession, folder: str) -> DataFrame:
     return weather_ops.precipitation_effect(rides_fact(spark, folder), clean_weather(spark, folder))
+
+
+# Catalogue, files and archives ---------------------------------------------------------
+
+
+def extract_links(spark: SparkSession, folder: str) -> DataFrame:
+    return links_ops.extract_links(read_table(spark, folder, "catalog_pages"))
+
+
+def link_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return links_ops.link_changes(read_table(spark, folder, "catalog_pages"))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    return files_ops.list_files(read_table(spark, folder, "file_listing"))
+
+
+def file_year(spark: SparkSession, folder: str) -> DataFrame:
+    return files_ops.with_file_year(read_table(spark, folder, "file_listing"))
+
+
+def recent_files(spark: SparkSession, folder: str) -> DataFrame:
+    return files_ops.recent_files(read_table(spark, folder, "file_listing"))
+
+
+def file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return files_ops.file_paths(read_table(spark, folder, "file_listing"))
+
+
+def fetch_urls(spark: SparkSession, folder: str) -> DataFrame:
+    fetched = ingest.fetch_urls(spark, read_table(spark, folder, "catalog_pages"), read_table(spark, folder, "ride_archives"))
+    return fetched.drop("archive_id")
+
+
+def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.archive_inventory(read_table(spark, folder, "ride_archives"))
+
+
+def expand_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return stored(spark, archives.expand_archives(read_table(spark, folder, "ride_archives")), "members")
+
+
+def flatten_members(spark: SparkSession, folder: str) -> DataFrame:
+    return members_ops.flatten_members(expand_archives(spark, folder))
+
+
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    return stored(spark, ingest.convert(flatten_members(spark, folder)), "parsed")
+
+
+def csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.write_converted(spark, _parsed(spark, folder), run_folder(spark, "converted"))
+
+
+def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.rejected_rows(_parsed(spark, folder))
+
+
+def land_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.land_by_year(csv_to_parquet(spark, folder), run_folder(spark, "landing") + "/rides")
+
+
+def ingest_rides(spark: SparkSession, folder: str) -> DataFrame:
+    out = ingest.ingest_rides(
+        spark, read_table(spark, folder, "catalog_pages"), read_table(spark, folder, "ride_archives"), run_folder(spark, "landing")
+    )
+    return out["landed"]
+
+
+def fetch_weather(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.fetch_weather(read_table(spark, folder, "weather_stations"))
+
+
+def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_weather(
+        spark, read_table(spark, folder, "weather_stations"), weather(spark, folder), run_folder(spark, "landing")
+    )
+
+
+def trip_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.validate_trips(spark, trips(spark, folder), run_folder(spark, "validation"))
+
+
+def partition_rides_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.partition_rides_fact(rides_fact(spark, folder), run_folder(spark, "warehouse") + "/rides_fact")
+
+
+def merge_rides_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.merge_revisions(spark, rides_fact(spark, folder), run_folder(spark, "warehouse") + "/rides_fact")
+
+
+def staging_load(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.staging_load(spark, trips(spark, folder), "rides", run_folder(spark, "warehouse") + "/rides")
+
+
+def etl_run(spark: SparkSession, folder: str) -> DataFrame:
+    return workflow.etl_run(
+        spark,
+        read_table(spark, folder, "catalog_pages"),
+        read_table(spark, folder, "ride_archives"),
+        read_table(spark, folder, "weather_stations"),
+        weather(spark, folder),
+        run_folder(spark, "etl"),
+    )
