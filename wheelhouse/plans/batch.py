@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wheelhouse.operators import bikes, clean, quality, report, stations
+from wheelhouse.operators import approx, bikes, clean, graph, learn, quality, report, stations
 from wheelhouse.operators import trips as trip_ops
 from wheelhouse.operators import weather as weather_ops
 from wheelhouse.operators import files as files_ops
@@ -306,3 +306,38 @@ def etl_run(spark: SparkSession, folder: str) -> DataFrame:
         weather(spark, folder),
         run_folder(spark, "etl"),
     )
+
+
+# Approximate aggregates, graph and models ------------------------------------------------
+
+
+def approx_distinct_bikes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_bikes_daily(rides_fact(spark, folder))
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_duration_quantiles(rides_fact(spark, folder))
+
+
+def approx_top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_routes(rides_fact(spark, folder))
+
+
+def station_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.station_pagerank(rides_fact(spark, folder))
+
+
+def station_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.station_components(rides_fact(spark, folder))
+
+
+def user_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.user_type_classifier(rides_fact(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.demand_forecast(rides_fact(spark, folder), clean_weather(spark, folder))
+
+
+def station_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.station_clusters(rides_fact(spark, folder))
