@@ -11,12 +11,19 @@ from wheelhouse.operators.clean import CLEAN_RIDES_SQL
 from wheelhouse.schemas import ANNUAL, CASUAL
 
 
-def approx_distinct_bikes_daily(rides: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct bikes per start date."""
+def approx_distinct_bikes_daily(rides: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
+    """Theta-sketch estimate of distinct bikes per start date.
+
+    A theta sketch is exact while a day has fewer distinct bikes than its
+    nominal entries (2 ** ``lg_nom_entries``) and has a relative standard
+    error of about 1 / sqrt(entries) beyond, so small days are never off by a
+    bike.  Sketches merge map-side like any partial aggregate.
+    """
     return (
         rides.filter(F.col("Start_Date").isNotNull())
         .groupBy(F.col("Start_Date").alias("date"))
-        .agg(F.approx_count_distinct("Bike_Id", rsd).cast("double").alias("approx_bikes"))
+        .agg(F.theta_sketch_agg("Bike_Id", lg_nom_entries).alias("sketch"))
+        .select("date", F.theta_sketch_estimate("sketch").cast("double").alias("approx_bikes"))
     )
 
 
