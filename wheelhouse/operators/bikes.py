@@ -30,15 +30,17 @@ def bike_usage_summary(rides: DataFrame) -> DataFrame:
 
 
 def _pairs(rides: DataFrame) -> DataFrame:
-    trips = rides.filter(F.col("Bike_Id").isNotNull() & F.col("Start_Time").isNotNull()).distinct()
-    trips = trips.withColumn("_row", F.lit(True))
+    """Consecutive distinct trips of each bike, ordered by start time then
+    trip id with NULLs last; each row carries the previous trip's end."""
+    trips = rides.filter(F.col("Bike_Id").isNotNull() & F.col("Start_Time").isNotNull())
     return with_previous(
         trips,
         key=["Bike_Id"],
         chunk="Start_Date",
-        order=[F.col("Start_Time"), F.col("Trip_Id").asc_nulls_last()],
-        carry=["End_Station_Id", "End_Time", "Trip_Id", "_row"],
-    ).filter(F.col("prev__row"))
+        order=[F.col("Start_Time"), F.col("Trip_Id").isNull(), F.col("Trip_Id")],
+        carry=["End_Station_Id", "End_Time", "Trip_Id"],
+        distinct_rows=True,
+    ).filter(F.col("has_prev"))
 
 
 def bike_relocations(rides: DataFrame) -> DataFrame:

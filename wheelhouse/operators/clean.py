@@ -33,18 +33,21 @@ def clean_rides(rides: DataFrame, as_written: bool = False) -> DataFrame:
     does not know pass through at the end.
     """
     df = rides_from_headers(rides)
-    start = wall_clock("start_time")
     known = list(RIDE_FACT_NAMES) + ["start_time", "end_time"]
-    cols = [F.col(src).alias(dst) for src, dst in RIDE_FACT_NAMES.items()]
-    cols += [
-        start.alias("Start_Time"),
+    extra = [c for c in df.columns if c not in known]
+    # The times are parsed in their own projection, so the start time is
+    # parsed once and its date and year are read off the parsed value.
+    parsed = df.select(
+        *[F.col(src).alias(dst) for src, dst in RIDE_FACT_NAMES.items()],
+        wall_clock("start_time").alias("Start_Time"),
         wall_clock("end_time").alias("End_Time"),
-        start.cast("date").alias("Start_Date"),
-    ]
+        *extra,
+    )
+    cols = [F.col(c) for c in RIDE_FACT_NAMES.values()]
+    cols += [F.col("Start_Time"), F.col("End_Time"), F.col("Start_Time").cast("date").alias("Start_Date")]
     if not as_written:
-        cols.append(F.year(start).alias("Year"))
-    cols += [F.col(c) for c in df.columns if c not in known]
-    return df.select(*cols)
+        cols.append(F.year("Start_Time").alias("Year"))
+    return parsed.select(*cols, *extra)
 
 
 def clean_weather(weather: DataFrame, as_written: bool = False) -> DataFrame:

@@ -6,6 +6,16 @@ to sort all of it.  These helpers split every key into chunks (a coarse
 column that rises with the order, such as the day of the timestamp), work
 inside each (key, chunk) partition, and stitch the chunk boundaries through a
 per-chunk summary holding one row per chunk.
+
+The summary is a partial aggregate (``max`` of a struct of the sort keys),
+so the input is scanned by one window and one cheap aggregate, and the big
+side is never shuffled twice: the join back runs on the (key, chunk)
+partitioning the window already produced.
+
+Order keys are ascending with NULLs first, which is also how Spark orders
+struct fields, so the window's last row and the summary's ``max`` agree.  A
+caller that wants NULLs last passes ``c.isNull()`` before ``c``.  All
+columns are added as final tie-breakers, so only fully identical rows tie.
 """
 
 from __future__ import annotations
@@ -16,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _key_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+def _match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = None
     for c in cols:
         term = left[c].eqNullSafe(right[c])
@@ -24,6 +34,11 @@ def _key_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column
     return cond
 
 
+def _sort_struct(df: DataFrame, order: Sequence[Column]) -> Column:
+    keys = [o.alias(f"_k{i}") for i, o in enumerate(order)]
+    return F.struct(*keys, F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
+
+
 def with_previous(
     df: DataFrame,
     key: Sequence[str],
@@ -31,32 +46,36 @@ def with_previous(
     order: Sequence[Column],
     carry: Sequence[str],
     prefix: str = "prev_",
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for each carried column: its value on the row just
-    before this one within ``key``, in the order (``chunk``, ``order``).
+    before this one within ``key``, in the order (``chunk``, ``order``), and
+    ``has_prev`` (false on a key's first row, whose carried values are NULL).
 
-    The first row of a key gets NULLs.  ``chunk`` must not decrease along the
-    order.  Exact ties in the order are placed arbitrarily, as in any window.
+    ``distinct_rows=True`` first drops exact repeats, inside the same
+    partitioning, so no separate shuffle is needed for them.
     """
     key = list(key)
-    inner = Window.partitionBy(*key, chunk).orderBy(*order)
-    whole = Window.partitionBy(*key, chunk)
-    ranked = df.withColumn("_seq_rn", F.row_number().over(inner)).withColumn("_seq_n", F.count(F.lit(1)).over(whole))
+    sort_key = _sort_struct(df, order)
+    w = Window.partitionBy(*key, chunk).orderBy("_sort")
+    ranked = df.withColumn("_sort", sort_key)
+    if distinct_rows:
+        fresh = F.coalesce(F.lag("_sort").over(w) != F.col("_sort"), F.lit(True))
+        ranked = ranked.withColumn("_fresh", fresh).filter("_fresh").drop("_fresh")
+    ranked = ranked.withColumn("_first", F.row_number().over(w) == 1)
     for c in carry:
-        ranked = ranked.withColumn(prefix + c, F.lag(c).over(inner))
+        ranked = ranked.withColumn(prefix + c, F.lag(c).over(w))
 
-    # One row per chunk: its last row, shifted onto the next chunk of the key.
     by_chunk = Window.partitionBy(*key).orderBy(chunk)
-    lasts = ranked.filter(F.col("_seq_rn") == F.col("_seq_n")).select(
-        *key, chunk, *[F.lag(c).over(by_chunk).alias(prefix + c) for c in carry]
-    )
+    last = df.groupBy(*key, chunk).agg(F.max(sort_key).alias("_last"))
+    before = last.select(*key, chunk, F.lag("_last").over(by_chunk).alias("_before"))
 
-    firsts = ranked.filter(F.col("_seq_rn") == 1).drop(*[prefix + c for c in carry])
-    stitched = firsts.join(lasts, _key_match(firsts, lasts, [*key, chunk]), "left").select(
-        *[firsts[c] for c in firsts.columns], *[lasts[prefix + c] for c in carry]
-    )
-    rest = ranked.filter(F.col("_seq_rn") > 1)
-    return rest.unionByName(stitched).drop("_seq_rn", "_seq_n")
+    joined = ranked.join(before, _match(ranked, before, [*key, chunk]), "left")
+    out = [ranked[c] for c in df.columns]
+    for c in carry:
+        out.append(F.when(ranked["_first"], before["_before._row"][c]).otherwise(ranked[prefix + c]).alias(prefix + c))
+    out.append(F.when(ranked["_first"], before["_before"].isNotNull()).otherwise(F.lit(True)).alias("has_prev"))
+    return joined.select(*out)
 
 
 def running_total(
@@ -68,15 +87,12 @@ def running_total(
     out: str,
 ) -> DataFrame:
     """Add ``out``: the running sum of ``value`` within ``key`` in the order
-    (``chunk``, ``order``), the current row included.  Exact ties in the
-    order are summed row by row in an arbitrary order."""
+    (``chunk``, ``order``), the current row included."""
     key = list(key)
-    inner = Window.partitionBy(*key, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn("_rt_local", F.sum(value).over(inner))
-    totals = df.groupBy(*key, chunk).agg(F.sum(value).alias("_rt_chunk"))
-    before = Window.partitionBy(*key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*key, chunk, F.coalesce(F.sum("_rt_chunk").over(before), F.lit(0)).alias("_rt_offset"))
-    joined = local.join(offsets, _key_match(local, offsets, [*key, chunk]), "left").select(
-        *[local[c] for c in local.columns], offsets["_rt_offset"]
-    )
-    return joined.withColumn(out, F.col("_rt_offset") + F.col("_rt_local")).drop("_rt_local", "_rt_offset")
+    w = Window.partitionBy(*key, chunk).orderBy("_sort").rowsBetween(Window.unboundedPreceding, 0)
+    local = df.withColumn("_sort", _sort_struct(df, order)).withColumn("_local", F.sum(value).over(w))
+    totals = df.groupBy(*key, chunk).agg(F.sum(value).alias("_chunk"))
+    earlier = Window.partitionBy(*key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*key, chunk, F.coalesce(F.sum("_chunk").over(earlier), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, _match(local, offsets, [*key, chunk]), "left")
+    return joined.select(*[local[c] for c in df.columns], (offsets["_offset"] + local["_local"]).alias(out))

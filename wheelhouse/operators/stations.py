@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wheelhouse.operators.clean import CLEAN_RIDES_SQL
 from wheelhouse.operators.sequence import running_total, with_previous
+from wheelhouse.session import shared_root
 from wheelhouse.schemas import ANNUAL, CASUAL
 
 # Surrounding white space, Unicode spaces included.
@@ -141,10 +142,13 @@ def station_name_history(rides: DataFrame) -> DataFrame:
     seen = station_sightings(rides).withColumn("cname", F.lower("name"))
     # Sightings with equal (station, time, compared name) sit next to each
     # other in the order, so they are collapsed before ordering.
-    spelled = seen.groupBy("station_id", "seen_at", "cname", "name").agg(F.count(F.lit(1)).alias("c"))
+    # Collapsed to one row per (station, time, name) and stored once: every
+    # later step reads this small table, never the trips again.
+    shared_root(rides.sparkSession)
+    spelled = seen.groupBy("station_id", "seen_at", "cname", "name").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
     points = spelled.groupBy("station_id", "seen_at", "cname").agg(F.sum("c").alias("c")).withColumn("day", F.to_date("seen_at"))
     order = [F.col("seen_at"), F.col("cname")]
-    linked = with_previous(points, ["station_id"], "day", order, ["cname"])
+    linked = with_previous(points, ["station_id"], "day", order, ["cname"]).drop("has_prev")
     flagged = linked.withColumn(
         "starts", F.when(F.col("prev_cname").isNull() | (F.col("prev_cname") != F.col("cname")), 1).otherwise(0)
     )

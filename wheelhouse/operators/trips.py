@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wheelhouse.operators.clean import CLEAN_RIDES_SQL
 from wheelhouse.operators.report import member_count
+from wheelhouse.session import shared_root
 from wheelhouse.schemas import ANNUAL, CASUAL
 
 MEMBER_TYPES = (CASUAL, ANNUAL)
@@ -50,8 +51,11 @@ def year_over_year_monthly(rides: DataFrame) -> DataFrame:
         .groupBy(F.year("Start_Date").alias("year"), F.month("Start_Date").alias("month"))
         .agg(F.count("Trip_Id").alias("trips"))
     )
-    prev = monthly.select((F.col("year") + 1).alias("year"), "month", F.col("trips").alias("prev_year_trips"))
-    return monthly.join(prev, ["year", "month"], "left").select(
+    # The same month of earlier years, in order: the row before is the
+    # previous year only when the years are consecutive.
+    w = Window.partitionBy("month").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("trips").over(w))
+    return monthly.withColumn("prev_year_trips", prev).select(
         "year",
         "month",
         "trips",
@@ -128,10 +132,17 @@ def concurrent_trips_peak(rides: DataFrame) -> DataFrame:
     trips = rides.filter(
         F.col("Start_Time").isNotNull() & F.col("End_Time").isNotNull() & (F.col("End_Time") >= F.col("Start_Time"))
     )
-    events = trips.select(F.col("Start_Time").alias("t"), F.lit(1).alias("delta")).unionByName(
-        trips.select(F.col("End_Time").alias("t"), F.lit(-1).alias("delta"))
+    edges = F.array(
+        F.struct(F.col("Start_Time").alias("t"), F.lit(1).alias("delta")),
+        F.struct(F.col("End_Time").alias("t"), F.lit(-1).alias("delta")),
+    )
+    events = trips.select(F.explode(edges).alias("e")).select("e.t", "e.delta")
+    # One row per distinct minute, stored once: both the day totals and the
+    # sweep read it, so the trips are scanned a single time.
+    shared_root(rides.sparkSession)
+    minutes = (
+        events.groupBy("t").agg(F.sum("delta").alias("delta")).withColumn("date", F.to_date("t")).checkpoint(eager=True)
     )
-    minutes = events.groupBy("t").agg(F.sum("delta").alias("delta")).withColumn("date", F.to_date("t"))
     daily = minutes.groupBy("date").agg(F.sum("delta").alias("day_delta"))
     calendar = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("date")

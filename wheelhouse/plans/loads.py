@@ -19,16 +19,17 @@ class LoadError(RuntimeError):
 
 
 def validate_trips(spark: SparkSession, trips: DataFrame, path: str) -> DataFrame:
-    """Judge every raw row, write valid rows to ``<path>/clean`` and failing rows
-    with their reason to ``<path>/quarantine``, and count rows per reason.
-
-    The rows are judged once and stored; both tables and the counts are read
-    from that stored copy.
+    """Judge every raw row and write the clean table (``<path>/table=clean``)
+    and the quarantine table with each row's reason
+    (``<path>/table=quarantine``) in one pass, then count rows per reason
+    from what was written.
     """
-    judged = stored(spark, trips.withColumn("reason", validation_reason(trips)), "judged", f"{path}/_judged")
-    judged.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{path}/clean")
-    judged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{path}/quarantine")
-    return reason_counts(judged)
+    judged = trips.withColumn("reason", validation_reason(trips))
+    routed = judged.withColumn("table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    routed.write.mode("overwrite").partitionBy("table").parquet(path)
+    schema = routed.schema
+    stored_rows = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return reason_counts(stored_rows)
 
 
 def partition_rides_fact(rides: DataFrame, path: str) -> DataFrame:
