@@ -87,10 +87,14 @@ def test_flatten_settles_names(spark):
         (HEADER + "\n1,2,3\n", "ragged_row"),
         (HEADER + "\n" + ROW + ",extra\n", "ragged_row"),
         (HEADER + "\n" + ROW.replace("700.0", "abc") + "\n", "bad_number"),
+        (HEADER + "\n" + ROW.replace("700.0", "abc") + "\n1,2\n", "ragged_row"),
+        (HEADER + "\n" + ROW + "\n\n" + ROW + "\n", "ragged_row"),
+        (HEADER + "\n" + ROW + "\n\n", None),
     ],
 )
 def test_convert_csv_reasons(text, reason):
     got, rows = convert_csv("Bike share ridership 2024-01.csv", text.encode("utf-8"))
+    rows = list(rows)
     assert got == reason
     if reason is None:
         assert rows == [(1, 700.0, 7000, "01/05/2024 08:00", "Dock, North", 7001, "01/05/2024 08:10", "Dock South", 55, "Casual Member", "Bike share ridership 2024-01.parquet")]
@@ -102,6 +106,7 @@ def test_convert_csv_aligns_reordered_columns_and_rejects_bad_utf8():
     order = list(reversed(range(10)))
     text = ",".join(cols[i] for i in order) + "\n" + ",".join(f'"{values[i]}"' for i in order) + "\n"
     reason, rows = convert_csv("b.csv", text.encode())
+    rows = list(rows)
     assert reason is None and rows[0][4] == "Dock, North" and rows[0][0] == 1
     assert convert_csv("c.csv", b"\xff\xfe" + HEADER.encode())[0] == "not_utf8"
 
@@ -169,3 +174,13 @@ def test_extract_links_rules(spark):
     )
     got = [(r["pos"], r["href"]) for r in links.extract_links(spark.createDataFrame([(1, html)], "page_id long, html string")).orderBy("pos").collect()]
     assert got == [(1, "x?a=1&b=2"), (2, "bare"), (3, "gt"), (4, "x?a=1&b=2")]
+
+
+def test_every_csv_is_converted_or_rejected(spark, sf001):
+    from wheelhouse.plans import batch
+
+    names = {r[0] for r in batch.flatten_members(spark, sf001).filter(F.col("name").endswith(".csv")).select("name").collect()}
+    converted = {r[0][: -len(".parquet")] + ".csv" for r in batch.csv_to_parquet(spark, sf001).select("source_file").distinct().collect()}
+    rejected = {r[0] for r in batch.rejected_files(spark, sf001).collect()}
+    assert names == converted | rejected
+    assert not converted & rejected
