@@ -32,3 +32,14 @@ def test_report_on_odd_tables(spark, odd):
 def test_report_law_members_never_exceed_total(spark, sf001):
     df = batch.daily_report(spark, sf001)
     assert df.filter("Casual_Member_Trips + Annual_Member_Trips > Total_Trips").count() == 0
+
+
+def test_weather_coverage_matches_sql(spark, sf001, odd):
+    assert_same(batch.weather_coverage(spark, sf001), sf001, report.WEATHER_COVERAGE_SQL)
+    assert_same(batch.weather_coverage(spark, odd), odd, report.WEATHER_COVERAGE_SQL)
+
+
+def test_weather_coverage_explains_report_rows(spark, sf001):
+    rows = batch.weather_coverage(spark, sf001).agg({"trip_days": "sum", "extra_report_rows": "sum"}).collect()[0]
+    report_rows = batch.daily_report(spark, sf001).filter("Start_Date IS NOT NULL").count()
+    assert report_rows == rows["sum(trip_days)"] + rows["sum(extra_report_rows)"]

@@ -59,6 +59,10 @@ def calendar_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.calendar_daily_report(rides_fact(spark, folder), city_weather_clean(spark, folder))
 
 
+def weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return report.weather_coverage(rides_fact(spark, folder), city_weather_clean(spark, folder))
+
+
 # Trip analytics --------------------------------------------------------------
 
 
