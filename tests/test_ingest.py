@@ -184,3 +184,21 @@ def test_every_csv_is_converted_or_rejected(spark, sf001):
     rejected = {r[0] for r in batch.rejected_files(spark, sf001).collect()}
     assert names == converted | rejected
     assert not converted & rejected
+
+
+def test_folder_listing_and_archives(spark, tmp_folder):
+    import os
+
+    from wheelhouse.sources.folders import archives_from_folder, list_folder
+
+    inner = zipped([("m.csv", b"1")])
+    for name, body in [("a.zip", inner), ("b.ZIP", inner), ("c.csv", b"x")]:
+        with open(os.path.join(tmp_folder, name), "wb") as f:
+            f.write(body)
+    os.makedirs(os.path.join(tmp_folder, "sub"))
+    with open(os.path.join(tmp_folder, "sub", "d.zip"), "wb") as f:
+        f.write(inner)
+    listed = list_folder(spark, tmp_folder, ".zip").collect()
+    assert [(r["name"], r["length"]) for r in listed] == [("a.zip", len(inner))]
+    members_rows = archives.expand_archives(archives_from_folder(spark, tmp_folder)).collect()
+    assert [(r["member"], r["content"]) for r in members_rows] == [("m.csv", b"1")]
