@@ -35,10 +35,20 @@ def _match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
 
 
 def _sort_struct(df: DataFrame, order: Sequence[Column]) -> Column:
+    """The order as one struct (for ``max``): the keys, then the whole row."""
     keys = [o.alias(f"_k{i}") for i, o in enumerate(order)]
     return F.struct(*keys, F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
 
 
+def _with_sort_keys(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, list[str]]:
+    """``df`` with the order keys and the whole row as columns, and their
+    names in sort order.  Sorting on separate keys lets Spark compare a
+    cheap prefix of the first key; the row only breaks exact ties."""
+    keys = [f"_k{i}" for i in range(len(order))]
+    out = df.select("*", *[o.alias(k) for o, k in zip(order, keys)], F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
+    return out, keys + ["_row"]
+
+
 def with_previous(
     df: DataFrame,
     key: Sequence[str],
@@ -57,10 +67,10 @@ def with_previous(
     """
     key = list(key)
     sort_key = _sort_struct(df, order)
-    w = Window.partitionBy(*key, chunk).orderBy("_sort")
-    ranked = df.withColumn("_sort", sort_key)
+    ranked, names = _with_sort_keys(df, order)
+    w = Window.partitionBy(*key, chunk).orderBy(*names)
     if distinct_rows:
-        fresh = F.coalesce(F.lag("_sort").over(w) != F.col("_sort"), F.lit(True))
+        fresh = F.coalesce(F.lag("_row").over(w) != F.col("_row"), F.lit(True))
         ranked = ranked.withColumn("_fresh", fresh).filter("_fresh").drop("_fresh")
     ranked = ranked.withColumn("_first", F.row_number().over(w) == 1)
     for c in carry:
@@ -89,8 +99,9 @@ def running_total(
     """Add ``out``: the running sum of ``value`` within ``key`` in the order
     (``chunk``, ``order``), the current row included."""
     key = list(key)
-    w = Window.partitionBy(*key, chunk).orderBy("_sort").rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn("_sort", _sort_struct(df, order)).withColumn("_local", F.sum(value).over(w))
+    keyed, names = _with_sort_keys(df, order)
+    w = Window.partitionBy(*key, chunk).orderBy(*names).rowsBetween(Window.unboundedPreceding, 0)
+    local = keyed.withColumn("_local", F.sum(value).over(w))
     totals = df.groupBy(*key, chunk).agg(F.sum(value).alias("_chunk"))
     earlier = Window.partitionBy(*key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*key, chunk, F.coalesce(F.sum("_chunk").over(earlier), F.lit(0)).alias("_offset"))
