@@ -2,8 +2,8 @@
 
 Jobs that write tables need a folder every executor can reach.  On a cluster
 that is the shared folder named by ``spark.checkpoint.dir``; it is read from
-the session and never replaced.  Only when it is unset (a laptop or a test)
-is a private folder created and registered.
+the session and never replaced.  Only when it is unset in a local-mode
+session (a laptop or a test) is a private folder created and registered.
 """
 
 from __future__ import annotations
@@ -18,9 +18,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, creating one only if unset."""
+    """Return the session's shared checkpoint folder.
+
+    When it is unset, a private folder is created only for a local-mode
+    session (all tasks share one machine); any other session must name a
+    shared folder, since a machine-local one is invisible to other executors.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="wheelhouse-")
         spark.conf.set(CHECKPOINT_CONF, root)
     sc = spark.sparkContext
