@@ -202,3 +202,21 @@ def test_folder_listing_and_archives(spark, tmp_folder):
     assert [(r["name"], r["length"]) for r in listed] == [("a.zip", len(inner))]
     members_rows = archives.expand_archives(archives_from_folder(spark, tmp_folder)).collect()
     assert [(r["member"], r["content"]) for r in members_rows] == [("m.csv", b"1")]
+
+
+def test_fetch_file_urls(spark, tmp_folder):
+    import os
+
+    from wheelhouse.sources.fetch import fetch
+
+    good = os.path.join(tmp_folder, "a b.zip")
+    with open(good, "wb") as f:
+        f.write(b"PK-made-up")
+    missing = os.path.join(tmp_folder, "missing.zip")
+    urls = spark.createDataFrame([("file://" + good.replace(" ", "%20"),), ("file://" + missing,), ("file://" + good.replace(" ", "%20"),)], "url string")
+    rows = {r["name"]: r for r in fetch(urls).collect()}
+    assert set(rows) == {"a b.zip", "missing.zip"}
+    assert rows["a b.zip"]["content"] == b"PK-made-up" and rows["a b.zip"]["error"] is None
+    assert rows["missing.zip"]["content"] is None and rows["missing.zip"]["error"]
+    with pytest.raises(Exception, match="missing.zip"):
+        fetch(urls, on_error="raise").collect()

@@ -245,3 +245,14 @@ SELECT u.url, url_decode(regexp_extract(split_part(u.url, '?', 1), '[^/]*$', 0))
             WHEN a.http_status <> 200 THEN 'HTTP ' || a.http_status END AS error
 FROM u LEFT JOIN a ON a.url = u.url
 """
+
+
+def download_weather(stations: DataFrame, min_year: int = DEFAULT_MIN_YEAR, host: str = CLIMATE_HOST) -> DataFrame:
+    """Fetch the daily-climate files over the network: the requests of
+    ``fetch_weather``, fetched on the executors with failed years recorded,
+    not fatal.  Returns the request columns with http_status, content and error."""
+    from wheelhouse.sources.fetch import fetch
+
+    requests = fetch_weather(stations, min_year=min_year, host=host)
+    got = fetch(requests, on_error="record").drop("name")
+    return requests.join(got, "url", "left")
