@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelhouse.operators.clean import CLEAN_RIDES_SQL
-from wheelhouse.operators.sequence import running_total, with_previous
 from wheelhouse.session import shared_root
 from wheelhouse.schemas import ANNUAL, CASUAL
 
@@ -117,16 +116,26 @@ def station_peak_hour(rides: DataFrame) -> DataFrame:
 
 
 def station_sightings(rides: DataFrame) -> DataFrame:
-    """Every (station id, time, trimmed name) seen at a trip's start or end."""
-    def side(id_col: str, time_col: str, name_col: str) -> DataFrame:
-        return rides.select(
-            F.col(id_col).alias("station_id"),
-            F.col(time_col).alias("seen_at"),
-            F.regexp_replace(F.col(name_col), EDGE_SPACE, "").alias("name"),
-        ).filter(F.col("station_id").isNotNull() & F.col("seen_at").isNotNull() & F.col("name").isNotNull())
-
-    return side("Start_Station_Id", "Start_Time", "Start_Station_Name").unionByName(
-        side("End_Station_Id", "End_Time", "End_Station_Name")
+    """Every (station id, time, trimmed name) seen at a trip's start or end.
+
+    Both ends of a trip come from one scan: each row yields an array of its
+    two sightings, which is exploded.
+    """
+    ends = F.array(
+        F.struct(
+            F.col("Start_Station_Id").alias("station_id"),
+            F.col("Start_Time").alias("seen_at"),
+            F.col("Start_Station_Name").alias("raw"),
+        ),
+        F.struct(
+            F.col("End_Station_Id").alias("station_id"),
+            F.col("End_Time").alias("seen_at"),
+            F.col("End_Station_Name").alias("raw"),
+        ),
+    )
+    seen = rides.select(F.explode(ends).alias("s")).select("s.station_id", "s.seen_at", "s.raw")
+    return seen.filter(F.col("station_id").isNotNull() & F.col("seen_at").isNotNull() & F.col("raw").isNotNull()).select(
+        "station_id", "seen_at", F.regexp_replace(F.col("raw"), EDGE_SPACE, "").alias("name")
     )
 
 
@@ -138,22 +147,48 @@ def station_names_latest(rides: DataFrame) -> DataFrame:
 
 def station_name_history(rides: DataFrame) -> DataFrame:
     """One version per run of sightings in which a station kept the same name
-    (compared trimmed and case-blind), with its most frequent spelling."""
+    (compared trimmed and case-blind), with its most frequent spelling.
+
+    Sightings are ordered per station by time, then compared name.  The
+    versions are numbered chunk by chunk: one window pass per (station, day)
+    finds the name changes inside the day, the day's first and last names
+    and its number of changes; a table of one row per station-day then adds
+    the change at each day boundary and the count of versions before it.
+    """
     seen = station_sightings(rides).withColumn("cname", F.lower("name"))
-    # Sightings with equal (station, time, compared name) sit next to each
-    # other in the order, so they are collapsed before ordering.
-    # Collapsed to one row per (station, time, name) and stored once: every
-    # later step reads this small table, never the trips again.
-    shared_root(rides.sparkSession)
+    spark = rides.sparkSession
+    shared_root(spark)
     spelled = seen.groupBy("station_id", "seen_at", "cname", "name").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
     points = spelled.groupBy("station_id", "seen_at", "cname").agg(F.sum("c").alias("c")).withColumn("day", F.to_date("seen_at"))
-    order = [F.col("seen_at"), F.col("cname")]
-    linked = with_previous(points, ["station_id"], "day", order, ["cname"]).drop("has_prev")
-    flagged = linked.withColumn(
-        "starts", F.when(F.col("prev_cname").isNull() | (F.col("prev_cname") != F.col("cname")), 1).otherwise(0)
+
+    # Inside each (station, day): changes, the running count of changes,
+    # and the day's first and last names.  Rows are unique per
+    # (station, seen_at, cname), so the order is total.
+    ordered = Window.partitionBy("station_id", "day").orderBy("seen_at", "cname")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    changed = F.coalesce((F.lag("cname").over(ordered) != F.col("cname")).cast("int"), F.lit(0))
+    local = (
+        points.withColumn("change", changed)
+        .withColumn("run", F.sum("change").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("day_changes", F.sum("change").over(whole))
+        .withColumn("day_first", F.first("cname").over(whole))
+        .withColumn("day_last", F.last("cname").over(whole))
+        .checkpoint(eager=True)
+    )
+
+    # One row per station-day: a new version starts at the day's first
+    # sighting unless the previous day ended with the same name.
+    days = local.select("station_id", "day", "day_changes", "day_first", "day_last").distinct()
+    by_day = Window.partitionBy("station_id").orderBy("day")
+    opens = F.when(F.lag("day_last").over(by_day) == F.col("day_first"), 0).otherwise(1)
+    offsets = (
+        days.withColumn("opens", opens)
+        .withColumn("upto", F.sum(F.col("opens") + F.col("day_changes")).over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .select("station_id", "day", (F.col("upto") - F.col("day_changes")).alias("first_version"))
+    )
+    keyed = local.join(offsets, ["station_id", "day"]).select(
+        "station_id", "seen_at", "cname", "c", (F.col("first_version") + F.col("run")).alias("version")
     )
-    versioned = running_total(flagged, ["station_id"], "day", order, "starts", "version")
-    keyed = versioned.select("station_id", "seen_at", "cname", "version", "c")
     spans = keyed.groupBy("station_id", "version").agg(F.min("seen_at").alias("valid_from"), F.sum("c").alias("sightings"))
     names = (
         spelled.join(keyed.select("station_id", "seen_at", "cname", "version"), ["station_id", "seen_at", "cname"])
