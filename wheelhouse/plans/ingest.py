@@ -18,7 +18,7 @@ from wheelhouse.operators.members import flatten_members
 from wheelhouse.schemas import CONVERTED_RIDES, RIDE_COLUMNS
 from wheelhouse.sources.archives import expand_archives, parse_ride_csvs
 from wheelhouse.sources.storage import land, stored
-from wheelhouse.sources.tables import read_table, weather_to_headers
+from wheelhouse.sources.tables import weather_from_headers, weather_to_headers
 
 DEFAULT_MIN_YEAR = 2024
 CLIMATE_HOST = "https://climate.example.test"
@@ -196,8 +196,6 @@ def ingest_weather(
 
 def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
     """Landed climate CSVs: header names, every column text, raw column names restored."""
-    from wheelhouse.sources.tables import weather_from_headers
-
     df = (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
@@ -210,10 +208,6 @@ def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
     return weather_from_headers(df).withColumn("source_file", F.col("source_file").cast("string"))
 
 
-def trips_from_archives(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ride_archives")
-
-
 # DuckDB statements of the requests and the landed weather lines.
 FETCH_WEATHER_SQL = f"""
 WITH s AS (SELECT station_id, climate_id, greatest(first_year, 2018, {DEFAULT_MIN_YEAR}) AS lo,

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from wheelhouse.operators.clean import CLEAN_RIDES_SQL, clean_rides
 from wheelhouse.operators.quality import reason_counts, validation_reason
-from wheelhouse.schemas import STAGING_RIDES
+from wheelhouse.schemas import STAGING_RIDES, TRIP_RECORDS
 from wheelhouse.sources.storage import land, stored
 
 
@@ -115,8 +115,6 @@ def incremental_ingest(spark: SparkSession, inbox: str, table: str, ledger: str)
     between the two rewrites the same partition on restart, so no row is
     added twice and none is lost.
     """
-    from wheelhouse.schemas import TRIP_RECORDS
-
     arrived = spark.read.schema(TRIP_RECORDS).option("basePath", inbox).parquet(inbox)
     try:
         done = {r[0] for r in spark.read.parquet(ledger).select("source_file").distinct().collect()}
