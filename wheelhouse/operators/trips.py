@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelhouse.operators.clean import CLEAN_RIDES_SQL
-from wheelhouse.operators.report import member_count
+from wheelhouse.operators.report import fill_calendar, member_count
 from wheelhouse.session import shared_root
 from wheelhouse.schemas import ANNUAL, CASUAL
 
@@ -144,13 +144,11 @@ def concurrent_trips_peak(rides: DataFrame) -> DataFrame:
         events.groupBy("t").agg(F.sum("delta").alias("delta")).withColumn("date", F.to_date("t")).checkpoint(eager=True)
     )
     daily = minutes.groupBy("date").agg(F.sum("delta").alias("day_delta"))
-    calendar = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("date")
-    )
+    # Every calendar day between the first and the last event, so a day
+    # covered only by trips running through it still gets its carry.
+    calendar = fill_calendar(daily, "date", {"day_delta": F.lit(0).cast("bigint")})
     before = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    carry = calendar.join(daily, "date", "left").select(
-        "date", F.coalesce(F.sum("day_delta").over(before), F.lit(0)).alias("carry")
-    )
+    carry = calendar.select("date", F.coalesce(F.sum("day_delta").over(before), F.lit(0)).alias("carry"))
     within = Window.partitionBy("date").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     at_events = minutes.withColumn("level", F.sum("delta").over(within)).select("date", "t", "level")
     at_midnight = carry.select("date", F.col("date").cast("timestamp_ntz").alias("t"), F.lit(0).cast("bigint").alias("level"))
