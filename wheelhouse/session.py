@@ -8,7 +8,6 @@ session (a laptop or a test) is a private folder created and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,8 +36,5 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared root for one run of one job."""
-    path = f"{shared_root(spark)}/wheelhouse/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The name of a fresh folder under the shared root for one run of one job."""
+    return f"{shared_root(spark)}/wheelhouse/{purpose}/{uuid.uuid4().hex}"
