@@ -27,11 +27,6 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
-def word_hashes(text: Column) -> Column:
-    """A 64-bit hash of every word, in order."""
-    return F.transform(words(text), lambda w: F.xxhash64(w))
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, inside one expression."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
