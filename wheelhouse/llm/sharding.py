@@ -32,14 +32,29 @@ def by_shard(rows: DataFrame, shard: str, shards: int) -> list[int]:
     return [sums.get(s, 0) for s in range(shards)]
 
 
+def grants(flows: dict[tuple[int, int], int], room: list[int]) -> list[float]:
+    """Share of the wishes for each shard that it can take: into its room, and the places of those that leave it.
+
+    ``flows`` has the rows that wish to move for every (from, to).
+    """
+    shares = [1.0] * len(room)
+    asked = [sum(n for (_, t), n in flows.items() if t == s) for s in range(len(room))]
+    for _ in range(100):
+        left = list(room)
+        for (s, t), n in flows.items():
+            left[s] += n * shares[t]
+        shares = [min(p, r / a) if a else 0.0 for p, r, a in zip(shares, left, asked)]
+    return shares
+
+
 def propagate(cohorts: DataFrame, capacity: list[int], rounds: int = ROUNDS) -> DataFrame:
     """Move cohorts (link, origin, rows) between shards; adds ``home``, where each ends.
 
     A cohort is all rows of one link group that started on one shard, so even
     a group that holds a third of all rows is 40 small units.  In each round a
     cohort wishes for the shard with most rows of its group, shards with room
-    first among equals.  If wishes for a shard exceed its room, a matching
-    share of them is granted, drawn by hash.
+    first among equals.  If wishes for a shard exceed the places it has and
+    those that others leave, a matching share is granted, drawn by hash.
     """
     spark, shards = cohorts.sparkSession, len(capacity)
     state = stored(spark, cohorts.withColumn("home", F.col("origin")), "shard-round")
@@ -52,10 +67,10 @@ def propagate(cohorts: DataFrame, capacity: list[int], rounds: int = ROUNDS) ->
             F.max_by("home", F.struct("votes", has_room, F.xxhash64("link", "home"))).alias("wish")
         )
         wishes = stored(spark, state.join(best, "link"), "shard-wishes")
-        asked = by_shard(wishes.where("wish != home"), "wish", shards)
-        if not any(asked):
+        asked = wishes.where("wish != home").groupBy("home", "wish").agg(F.sum("rows")).collect()
+        if not asked:
             break
-        granted = F.array(*[F.lit(min(1.0, r / a) if a else 0.0) for r, a in zip(room, asked)])
+        granted = F.array(*map(F.lit, grants({(s, t): n for s, t, n in asked}, room)))
         moves = fraction("link", "origin", F.lit(turn)) < F.get(granted, F.col("wish"))
         state = wishes.withColumn("home", F.when(moves, F.col("wish")).otherwise(F.col("home"))).drop("wish")
         state = stored(spark, state, "shard-round")
