@@ -27,12 +27,17 @@ def scan_rides(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_weather_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Daily climate CSV files: header row, comma separator, every column a string."""
+    """Daily climate CSV files: header row, comma separator, every column a string.
+
+    All files must have their columns in one order; a file with another header
+    fails the job instead of giving swapped values.
+    """
     return (
         spark.read.format("csv")
         .option("header", "true")
         .option("sep", ",")
         .option("inferSchema", "false")
+        .option("enforceSchema", "false")
         .option("encoding", "UTF-8")
         .load(path)
     )
