@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wheelhouse.functions.spaces import stripped
+
 # A decimal number with optional sign, fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _decimal_text(c: Column | str) -> Column:
-    s = F.trim(F.col(c) if isinstance(c, str) else c)
+    s = stripped(F.col(c) if isinstance(c, str) else c)
     return F.when(s.rlike(DECIMAL_PATTERN), s)
 
 

@@ -11,13 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wheelhouse.functions.spaces import stripped
 from wheelhouse.operators.clean import CLEAN_RIDES_SQL
 from wheelhouse.session import shared_root
 from wheelhouse.schemas import ANNUAL, CASUAL
 
-# Surrounding white space, Unicode spaces included.
-EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
-
 
 def _is(label: str) -> F.Column:
     return F.count(F.when(F.col("User_Type") == label, True))
@@ -135,7 +133,7 @@ def station_sightings(rides: DataFrame) -> DataFrame:
     )
     seen = rides.select(F.explode(ends).alias("s")).select("s.station_id", "s.seen_at", "s.raw")
     return seen.filter(F.col("station_id").isNotNull() & F.col("seen_at").isNotNull() & F.col("raw").isNotNull()).select(
-        "station_id", "seen_at", F.regexp_replace(F.col("raw"), EDGE_SPACE, "").alias("name")
+        "station_id", "seen_at", stripped(F.col("raw")).alias("name")
     )
 
 
