@@ -10,13 +10,14 @@ steps.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheelhouse.session import shared_root
 
 CHECKPOINT_EVERY = 5
-BROADCAST_NODES = 2_000_000
 
 
 def station_nodes(rides: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def _cut(spark: SparkSession, df: DataFrame, step: int) -> DataFrame:
     return df
 
 
-def station_components(rides: DataFrame, max_steps: int = 1000) -> DataFrame:
+def station_components(rides: DataFrame) -> DataFrame:
     """Each station with the smallest station id of its connected component.
 
     Labels start as the station's own id and repeatedly take the smallest
@@ -52,7 +53,7 @@ def station_components(rides: DataFrame, max_steps: int = 1000) -> DataFrame:
     e = trip_edges(rides).filter(F.col("src") != F.col("dst")).select("src", "dst")
     edges = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().cache()
     labels = nodes.select("station_id", F.col("station_id").alias("component")).cache()
-    for step in range(1, max_steps + 1):
+    for step in itertools.count(1):
         offered = (
             edges.join(labels.withColumnRenamed("station_id", "src"), "src")
             .groupBy(F.col("dst").alias("station_id"))
@@ -74,7 +75,8 @@ def station_pagerank(rides: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     """Weighted PageRank with the dangling stations' rank spread evenly.
 
     rank(b) = (1 - d) / N + d * (sum_a rank(a) w(a, b) / out(a) + dangling / N),
-    iterated from the uniform vector until the L1 change is below ``tol``.
+    iterated from the uniform vector until the L1 change is below ``tol``; an
+    error if ``max_steps`` don't reach it.
     """
     spark = rides.sparkSession
     nodes = station_nodes(rides).cache()
@@ -87,12 +89,9 @@ def station_pagerank(rides: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         "station_id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     ).cache()
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
-    # The rank vector has one row per station; it is broadcast to the edges
-    # while the station count is within BROADCAST_NODES.
-    small = F.broadcast if n <= BROADCAST_NODES else (lambda df: df)
     for step in range(1, max_steps + 1):
         flow = (
-            norm.join(small(ranks.select(F.col("station_id").alias("src"), "rank")), "src")
+            norm.join(ranks.select(F.col("station_id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("station_id"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
@@ -112,6 +111,8 @@ def station_pagerank(rides: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         ranks = nxt.drop("old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_steps} steps")
     norm.unpersist()
     nodes.unpersist()
     return ranks.select("station_id", "rank")

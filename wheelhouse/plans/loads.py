@@ -49,8 +49,10 @@ def merge_by_trip_id(target: DataFrame, source: DataFrame) -> DataFrame:
     """
     keys = source.filter(F.col("Trip_Id").isNotNull())
     replaced = target.join(keys.select("Trip_Id"), "Trip_Id", "left_semi")
-    # An anti join keeps target rows with a NULL id: they match nothing.
-    kept = target.join(keys.select("Trip_Id"), "Trip_Id", "left_anti")
+    # Target rows with a NULL id match nothing; joining them would bring all of them to one task.
+    known = F.col("Trip_Id").isNotNull()
+    kept = target.filter(known).join(keys.select("Trip_Id"), "Trip_Id", "left_anti").select(*target.columns)
+    kept = kept.unionByName(target.filter(~known))
     swapped = replaced.select("Trip_Id").join(keys, "Trip_Id").select(*target.columns)
     inserted = keys.join(target.select("Trip_Id"), "Trip_Id", "left_anti").unionByName(source.filter(F.col("Trip_Id").isNull()))
     return kept.select(*target.columns).unionByName(swapped).unionByName(inserted.select(*target.columns))
