@@ -127,9 +127,10 @@ def near_rows():
     return rows
 
 
-@pytest.mark.parametrize("block", [1000, 3])
-def test_near_copies_match_all_pairs(spark, odd_rows, block, monkeypatch):
+@pytest.mark.parametrize("block,frequent", [(1000, 1000), (3, 60)])
+def test_near_copies_match_all_pairs(spark, odd_rows, block, frequent, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(near_copies, "FREQUENT", frequent)
     rows = near_rows() + [(5000 + i, t, g, s) for i, t, g, s in odd_rows if i != 8]
     sets = {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):

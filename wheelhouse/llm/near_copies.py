@@ -31,6 +31,8 @@ DEPTH = 8
 #: A family of more texts or words than this is compared in blocks.
 BLOCK_TEXTS = 1_000
 BLOCK_WORDS = 1_000_000
+#: A text is frequent if more than one document in so many has it; there can be no more such texts.
+FREQUENT = 1_000
 
 
 def prefix_length(similarity: float, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -166,6 +168,19 @@ def verify(docs: DataFrame, members: DataFrame) -> DataFrame:
     return together.groupBy("lot", "low", "high").applyInArrow(judged, "node long, root long, links long")
 
 
+def with_text(rows: DataFrame, texts: DataFrame, total: int) -> DataFrame:
+    """``rows`` (key, n_words, ...) with the columns of their text in ``texts`` (key, n_copies, ...).
+
+    Rows of frequent texts meet them by broadcast, and rows without words meet
+    none, so no text brings all its documents into one task.
+    """
+    frequent = F.broadcast(texts.where(F.col("n_copies") * FREQUENT > total))
+    worded = rows.where("n_words > 0")
+    others = worded.join(frequent.select("key"), "key", "left_anti").join(texts, "key", "left")
+    met = worded.join(frequent, "key").unionByName(others)
+    return met.unionByName(rows.where("n_words = 0"), allowMissingColumns=True)
+
+
 def near_copies(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     """One row per document: doc_id, key, node, class_id, n_copies and n_links.
 
@@ -190,7 +205,8 @@ def near_copies(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     classes = components(judged.where("node != root").select("node", F.col("root").alias("other")))
     links = judged.groupBy("node").agg(F.sum("links").alias("n_links"))
     known = texts.select("key", "node", "n_copies").join(links, "node", "left").join(classes, "node", "left")
-    return signed.select("doc_id", "key", "n_words").join(known, "key", "left").select(
+    known = stored(spark, known, "text-classes")
+    return with_text(signed.select("doc_id", "key", "n_words"), known, signed.count()).select(
         "doc_id", "key", F.coalesce("node", "doc_id").alias("node"), F.coalesce("root", "node", "doc_id").alias("class_id"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
