@@ -18,7 +18,6 @@ from wheelhouse.sources.tables import read_table
 
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
-BUCKETS = 64
 #: Copies are added up in units of this fraction, as whole numbers.
 UNIT = 1 << 24
 
@@ -61,7 +60,7 @@ def copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST
         F.when(known, F.concat(F.lit("0"), F.col("source"))).otherwise("1").alias("source_key"),
         F.xxhash64("doc_id", "text").alias("mark"),
     )
-    rows = ranks.bucketed(rows, "mark", BUCKETS)
+    rows = ranks.bucketed(rows, "mark", ranks.buckets_for(docs.count()))
     counts = rows.groupBy("source_key", "size", ranks.BUCKET).agg(F.count("*").alias("rows"))
     counts = stored(docs.sparkSession, counts, "mix-counts")
     totals = counts.groupBy("source_key").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))

@@ -17,8 +17,6 @@ from wheelhouse.sources.tables import read_table
 
 SHARDS = 40
 ROUNDS = 6
-#: Average rows that one task ranks together.
-BUCKET_ROWS = 100_000
 
 
 def fraction(*of: str | Column) -> Column:
@@ -95,9 +93,8 @@ def assign(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataF
 
     # Unlinked rows, and those beyond a shard's capacity, go where places are left.
     free = F.lit(-1)
-    buckets = max(64, total // BUCKET_ROWS)
     settled = rows.join(homes, ["link", "origin"], "left").withColumn("home", F.coalesce("home", free))
-    settled = ranks.bucketed(settled, "mark", buckets)
+    settled = ranks.bucketed(settled, "mark", ranks.buckets_for(total))
     counts = settled.groupBy("home", ranks.BUCKET).agg(F.count("*").alias("rows"))
     counts = stored(docs.sparkSession, counts, "shard-counts")
     starts = ranks.bucket_starts(counts, "home", []).drop("rows")
