@@ -26,6 +26,11 @@ def test_reports_stay_in_the_jvm(spark, sf001):
         assert "EvalPython" not in text, name
 
 
+def test_trips_are_scanned_once(spark, sf001):
+    for name in ["station_daily_net_flow", "station_running_balance", "duration_stats_exact"]:
+        assert plan(getattr(batch, name)(spark, sf001)).count("FileScan parquet") == 1, name
+
+
 def test_net_flow_single_shuffle(spark, sf001):
     text = plan(batch.station_daily_net_flow(spark, sf001))
     assert len(re.findall(r"Exchange hashpartitioning", text)) == 1

@@ -32,16 +32,18 @@ def station_daily_departures(rides: DataFrame) -> DataFrame:
 def station_daily_net_flow(rides: DataFrame) -> DataFrame:
     """Departures and arrivals per station and day, and arrivals minus departures.
 
-    Both sides are one stream of (station, date, dep, arr) rows aggregated by
-    a single ``groupBy``, so there is one shuffle and no outer join.
+    Every trip gives its two ends as (station, date, dep, arr) rows, aggregated
+    by a single ``groupBy``: one scan, one shuffle and no outer join.
     """
-    out = rides.filter(F.col("Start_Date").isNotNull()).select(
-        F.col("Start_Station_Id").alias("station_id"), F.col("Start_Date").alias("date"), F.lit(1).alias("dep"), F.lit(0).alias("arr")
-    )
-    back = rides.filter(F.col("End_Station_Id").isNotNull() & F.col("End_Time").isNotNull()).select(
-        F.col("End_Station_Id").alias("station_id"), F.to_date("End_Time").alias("date"), F.lit(0).alias("dep"), F.lit(1).alias("arr")
-    )
-    flows = out.unionByName(back).groupBy("station_id", "date").agg(
+
+    def end(station: str, date: F.Column, dep: int, arr: int) -> F.Column:
+        return F.struct(F.col(station).alias("station_id"), date.alias("date"), F.lit(dep).alias("dep"), F.lit(arr).alias("arr"))
+
+    out = F.when(F.col("Start_Date").isNotNull(), end("Start_Station_Id", F.col("Start_Date"), 1, 0))
+    arrived = F.col("End_Station_Id").isNotNull() & F.col("End_Time").isNotNull()
+    back = F.when(arrived, end("End_Station_Id", F.to_date("End_Time"), 0, 1))
+    ends = rides.select(F.explode(F.array_compact(F.array(out, back))).alias("end")).select("end.*")
+    flows = ends.groupBy("station_id", "date").agg(
         F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals")
     )
     return flows.withColumn("net", F.col("arrivals") - F.col("departures"))

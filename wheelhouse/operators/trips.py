@@ -64,16 +64,20 @@ def year_over_year_monthly(rides: DataFrame) -> DataFrame:
     )
 
 
-def exact_rank_values(hist: DataFrame, group: list[str], value: str, count: str, ranks: dict[str, str]) -> DataFrame:
+def exact_rank_values(
+    hist: DataFrame, group: list[str], value: str, count: str, ranks: dict[str, str], sums: tuple[str, ...] = ()
+) -> DataFrame:
     """The k-th smallest value per group from a histogram of (group, value, count).
 
     ``ranks`` maps output names to SQL expressions of ``n`` (the group size)
     giving the 1-based rank wanted.  The histogram has one row per distinct
-    value, so the window below sorts distinct values, never raw rows.
+    value, so the window below sorts distinct values, never raw rows.  Columns
+    in ``sums`` are added up per group on the way.
     """
     w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cum = hist.withColumn("_cum", F.sum(count).over(w)).withColumn("n", F.sum(count).over(Window.partitionBy(*group)))
     aggs = [F.min(F.when(F.col("_cum") >= F.expr(expr), F.col(value))).alias(name) for name, expr in ranks.items()]
+    aggs += [F.sum(c).alias(c) for c in sums]
     return cum.groupBy(*group).agg(F.first("n").alias("n"), *aggs)
 
 
@@ -90,9 +94,8 @@ def duration_stats_exact(rides: DataFrame) -> DataFrame:
     )
     group = ["year", "month", "user_type"]
     hist = rows.groupBy(*group, "d").agg(F.count(F.lit(1)).alias("c"), F.sum("d").alias("s"))
-    stats = exact_rank_values(hist, group, "d", "c", {"median": "(n + 1) div 2", "p90": "(9 * n + 9) div 10"})
-    means = hist.groupBy(*group).agg((F.sum("s") / F.sum("c")).alias("mean_duration"))
-    return stats.join(means, group).select(*group, "n", "mean_duration", "median", "p90")
+    stats = exact_rank_values(hist, group, "d", "c", {"median": "(n + 1) div 2", "p90": "(9 * n + 9) div 10"}, ("s",))
+    return stats.select(*group, "n", (F.col("s") / F.col("n")).alias("mean_duration"), "median", "p90")
 
 
 def duration_consistency(rides: DataFrame) -> DataFrame:
