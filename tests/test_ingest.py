@@ -4,7 +4,9 @@ test."""
 
 import datetime as dt
 import io
+import os
 import zipfile
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,9 +125,11 @@ def test_land_by_year_replaces_only_its_files(spark, tmp_folder):
         ("rides/2024/trips 2024-01.parquet", 3),
         ("rides/2024/trips 2024-02.parquet", 2),
     ]
+    for r in landed.collect():
+        assert spark.read.parquet(f"{tmp_folder}/{r['destination']}").count() == r["rows"]
     again = spark.createDataFrame(rows("trips 2024-01.parquet", 4), CONVERTED_RIDES)
     ingest.land_by_year(again, f"{tmp_folder}/rides")
-    stored = spark.read.parquet(f"{tmp_folder}/rides").groupBy("source_file").count()
+    stored = spark.read.parquet(f"{tmp_folder}/rides/*/*").groupBy("source_file").count()
     assert {r[0]: r[1] for r in stored.collect()} == {"trips 2024-01.parquet": 4, "trips 2024-02.parquet": 2}
 
 
@@ -220,3 +224,41 @@ def test_fetch_file_urls(spark, tmp_folder):
     assert rows["missing.zip"]["content"] is None and rows["missing.zip"]["error"]
     with pytest.raises(Exception, match="missing.zip"):
         fetch(urls, on_error="raise").collect()
+
+
+def test_rides_from_addresses_to_landed_files(spark, tmp_folder):
+    # A made-up catalogue page and archive.
+    text = HEADER + "\n1,60,7000,01/05/2024 08:00,A,7001,01/05/2024 08:01,B,9,Casual Member\n"
+    with open(f"{tmp_folder}/rides.zip", "wb") as f:
+        f.write(zipped([("trips 2024-01.csv", text.encode())]))
+    html = "".join(f"<a class='resource-url-analytics' href='file://{tmp_folder}/{n}.zip'>" for n in ("rides", "gone"))
+    pages = spark.createDataFrame([(1, html)], "page_id long, html string")
+    out = ingest.ingest_rides(spark, pages, ingest.download_archives(spark, pages), f"{tmp_folder}/landing")
+    (landed,) = out["landed"].collect()
+    assert (landed["destination"], landed["rows"]) == ("rides/2024/trips 2024-01.parquet", 1)
+    assert spark.read.parquet(f"{tmp_folder}/landing/{landed['destination']}").count() == 1
+
+
+def test_weather_from_requests_to_landed_files(spark, tmp_folder):
+    # One made-up climate file; the station's other year is missing.
+    station = [(7, "C7", "daily", 2023, 2025)]
+    stations = spark.createDataFrame(station, "station_id long, climate_id string, timeframe string, first_year int, last_year int")
+    (address,) = [r["url"] for r in ingest.fetch_weather(stations, host=f"file://{tmp_folder}").collect()]
+    body = '"Station Name","Max Temp (°C)"\r\n"X"," 1.5"\r\n'
+    path = unquote(address.removeprefix("file://"))
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", newline="") as f:
+        f.write(body)
+    ingest.land_downloads(ingest.download_weather(stations, host=f"file://{tmp_folder}"), tmp_folder)
+    with open(f"{tmp_folder}/weather/climate-daily-C7-2024.csv", newline="") as f:
+        assert f.read().rstrip() == body.rstrip()
+
+
+def test_landed_weather_files_hold_their_lines(spark, sf001, tmp_folder):
+    stations, lines = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("weather_stations", "weather_daily"))
+    landed = ingest.ingest_weather(spark, stations, lines, tmp_folder)
+    counts = {r["landed_path"]: r["count"] for r in landed.groupBy("landed_path").count().collect()}
+    assert counts
+    for path, n in counts.items():
+        assert os.path.isfile(f"{tmp_folder}/{path}")
+        assert spark.read.option("header", "true").csv(f"{tmp_folder}/{path}").count() == n

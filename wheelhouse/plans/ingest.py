@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from wheelhouse.functions import file_year, last_path_segment
 from wheelhouse.operators.links import EXTRACT_LINKS_SQL, extract_links
 from wheelhouse.operators.members import flatten_members
-from wheelhouse.schemas import CONVERTED_RIDES, RIDE_COLUMNS
+from wheelhouse.schemas import CONVERTED_RIDES
 from wheelhouse.sources.archives import expand_archives, parse_ride_csvs
-from wheelhouse.sources.storage import land, stored
+from wheelhouse.sources.fetch import fetch
+from wheelhouse.sources.storage import land, land_files, stored
 from wheelhouse.sources.tables import weather_from_headers, weather_to_headers
 
 DEFAULT_MIN_YEAR = 2024
@@ -78,20 +79,17 @@ def write_converted(spark: SparkSession, parsed: DataFrame, path: str) -> DataFr
 
 
 def land_by_year(converted: DataFrame, path: str, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
-    """Land converted files with a recent year under ``<path>/<year>/<file>``.
+    """Land converted files with a recent year as ``<path>/<year>/<file>``.
 
-    Spark lays the folders out as ``file_year=<year>/source_file=<file>``,
-    and a rerun replaces only the (year, file) folders it writes.  Returns
-    one row per landed file: destination, source_file, file_year, rows.
+    A rerun replaces only the files it writes.  Returns one row per landed
+    file: destination (with ``rides`` for ``path``), source_file, file_year, rows.
     """
     year = file_year("source_file")
-    keep = converted.filter(F.col("source_file").endswith(".parquet") & (year >= min_year)).withColumn("file_year", year)
-    schema = T.StructType([*CONVERTED_RIDES.fields, T.StructField("file_year", T.IntegerType())])
-    written = land(keep.select(*RIDE_COLUMNS, "file_year", "source_file"), path, ["file_year", "source_file"], schema)
-    names = keep.select("source_file").distinct()
+    keep = converted.filter(F.col("source_file").endswith(".parquet") & (year >= min_year))
+    place = F.concat_ws("/", year.cast("string"), "source_file")
+    land_files(keep.select(*CONVERTED_RIDES.fieldNames(), place.alias("place")), path, "place")
     return (
-        written.join(names, "source_file", "left_semi")
-        .groupBy("source_file", "file_year")
+        keep.groupBy("source_file", year.alias("file_year"))
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(
             F.concat_ws("/", F.lit("rides"), F.col("file_year").cast("string"), F.col("source_file")).alias("destination"),
@@ -147,6 +145,8 @@ def fetch_weather(
     )
 
 
+#: CSV options under which values keep the spaces around them.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 WEATHER_RAW_COLUMNS = [
     "station_name",
     "climate_id",
@@ -167,7 +167,7 @@ def ingest_weather(
     min_year: int = DEFAULT_MIN_YEAR,
 ) -> DataFrame:
     """Request one file per station and year, land those whose name holds a
-    year of at least ``min_year`` under ``<landing>/weather/<file>`` as CSV
+    year of at least ``min_year`` as ``<landing>/weather/<file>``, a CSV file
     with the climate headers, and return the landed lines with their path.
 
     ``downloads`` holds the downloaded lines, one row per CSV line with its
@@ -176,36 +176,34 @@ def ingest_weather(
     wanted = fetch_weather(stations, min_year=min_year).select(F.col("file_name").alias("source_file"))
     year = file_year("source_file")
     landed = downloads.join(wanted, "source_file", "left_semi").filter(F.col("source_file").endswith(".csv") & (year >= min_year))
-    target = f"{landing}/weather"
-    (
-        weather_to_headers(landed)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .partitionBy("source_file")
-        .csv(target)
-    )
-    back = read_landed_weather(spark, target)
+    target, lines = f"{landing}/weather", weather_to_headers(landed)
+    land_files(lines, target, "source_file", "csv", header="true", **KEEP_SPACES)
+    back = read_landed_weather(spark, target, lines.drop("source_file").schema)
     names = landed.select("source_file").distinct()
     return back.join(names, "source_file", "left_semi").select(
         *WEATHER_RAW_COLUMNS, "source_file", F.concat(F.lit("weather/"), F.col("source_file")).alias("landed_path")
     )
 
 
-def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
-    """Landed climate CSVs: header names, every column text, raw column names restored."""
-    df = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("basePath", path)
-        .option("recursiveFileLookup", "false")
-        .csv(path)
-    )
-    return weather_from_headers(df).withColumn("source_file", F.col("source_file").cast("string"))
+def read_landed_weather(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Landed climate CSVs under their raw column names, each line with its file's name."""
+    lines = spark.read.schema(schema).options(header="true", enforceSchema="false", **KEEP_SPACES).csv(path)
+    return weather_from_headers(lines.select("*", F.col("_metadata.file_name").alias("source_file")))
+
+
+def download_archives(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """Fetch every link of ``pages`` once over the network and store the
+    answers as the table of responses that ``ingest_rides`` takes."""
+    links = extract_links(pages).select(F.col("href").alias("url"))
+    answers = fetch(links, on_error="record").withColumn("fetched_at", F.current_timestamp())
+    return stored(spark, answers.withColumn("archive_id", F.xxhash64("url")), "downloads")
+
+
+def land_downloads(downloads: DataFrame, landing: str) -> None:
+    """Land the good answers of ``download_weather`` as ``<landing>/weather/<file>``, as they came."""
+    good = downloads.filter(F.col("http_status") == 200)
+    text = F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", "")
+    land_files(good.select("file_name", text.alias("value")), f"{landing}/weather", "file_name", "text")
 
 
 # DuckDB statements of the requests and the landed weather lines.
@@ -245,8 +243,6 @@ def download_weather(stations: DataFrame, min_year: int = DEFAULT_MIN_YEAR, host
     """Fetch the daily-climate files over the network: the requests of
     ``fetch_weather``, fetched on the executors with failed years recorded,
     not fatal.  Returns the request columns with http_status, content and error."""
-    from wheelhouse.sources.fetch import fetch
-
     requests = fetch_weather(stations, min_year=min_year, host=host)
     got = fetch(requests, on_error="record").drop("name")
     return requests.join(got, "url", "left")

@@ -19,7 +19,6 @@ RIDE_HEADERS = {
     "User Type": "user_type",
 }
 
-RIDE_COLUMNS = list(RIDE_HEADERS.values())
 RIDE_ID_COLUMNS = ["trip_id", "start_station_id", "end_station_id", "bike_id"]
 
 # The raw trip table, one row per trip row as loaded from the monthly files.

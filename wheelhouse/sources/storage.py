@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wheelhouse.session import run_folder
@@ -39,3 +42,31 @@ def land(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def land_files(rows: DataFrame, path: str, name: str, fmt: str = "parquet", **options: str) -> None:
+    """Write the rows of every value of column ``name`` as the file ``<path>/<value>``.
+
+    Values may hold folders, such as ``2024/trips.parquet``; the column itself
+    is not written.  The files are written in a folder beside their places and
+    moved there once all are complete: a file of the same name is replaced,
+    all others stay.  One task writes a file, so each must fit on its disk.
+    """
+    spark = rows.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    work = hadoop.Path(path, f"_landing-{uuid.uuid4().hex}")
+    system = work.getFileSystem(spark._jsc.hadoopConfiguration())
+    moves = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    rename = getattr(hadoop, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
+    writer = rows.repartition(name).write.format(fmt).options(**options).option("maxRecordsPerFile", "0")
+    try:
+        writer.partitionBy(name).save(work.toString())
+        for status in system.globStatus(hadoop.Path(work, "*=*/part-*")):
+            written = status.getPath()
+            target = hadoop.Path(path, unquote(written.getParent().getName().split("=", 1)[1]))
+            system.mkdirs(target.getParent())
+            moves.rename(system.makeQualified(written), system.makeQualified(target), replace)
+    finally:
+        system.delete(work, True)
