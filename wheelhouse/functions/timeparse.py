@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # The one accepted layout of a ride time: two-digit month, day, hour and
 # minute, four-digit year.
 RIDE_TIME_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
+# The layouts found across deliveries: unpadded fields, seconds or none.
+LOOSE_TIME_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}(:[0-5][0-9])?\z"
 ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -46,3 +48,13 @@ def iso_date(c: Column | str) -> Column:
             F.lit(0),
         ).cast("date"),
     )
+
+
+def loose_wall_clock(c: Column | str) -> Column:
+    """Parse ``M/d/yyyy H:mm`` or ``H:mm:ss``, each field but the minutes and
+    seconds in one or two digits, into ``timestamp_ntz``; NULL unless a real time."""
+    s = _col(c)
+    part = F.split(s, "[/ :]")
+    month, day, year, hour, minute = (F.get(part, i).cast("int") for i in range(5))
+    second = F.coalesce(F.get(part, 5), F.lit("0")).cast("int")
+    return F.when(s.rlike(LOOSE_TIME_PATTERN), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))

@@ -7,7 +7,7 @@ day by day rather than in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelhouse.operators.clean import CLEAN_RIDES_SQL
@@ -69,6 +69,47 @@ def bike_idle_gaps(rides: DataFrame) -> DataFrame:
     )
 
 
+def station_bike_inventory(rides: DataFrame) -> DataFrame:
+    """The bikes parked at each station at the end of every day.
+
+    A bike stands where its last trip ended, from the first midnight after
+    that end until the day of its next trip; while a trip without an end
+    station or end time is its last one, its place is unknown.  Trips are
+    reduced to each bike's last one per day, these stays to arrivals and
+    departures per station and day, and the days between two changes are
+    filled in at the end, so no step orders raw trips.
+    """
+    trips = rides.filter(F.col("Bike_Id").isNotNull() & F.col("Start_Time").isNotNull())
+    latest = F.max(F.struct("Start_Time", "End_Time", "End_Station_Id"))
+    last_trips = trips.groupBy("Bike_Id", "Start_Date").agg(latest.alias("trip"))
+    end, station = F.col("trip.End_Time"), F.col("trip.End_Station_Id")
+    # A trip that ends at midnight exactly is over at the end of the day before.
+    ended = F.when(end == F.date_trunc("day", end).cast("timestamp_ntz"), F.date_sub(F.to_date(end), 1)).otherwise(F.to_date(end))
+    stays = last_trips.select(
+        station.alias("station_id"),
+        F.when(end.isNotNull(), F.greatest("Start_Date", ended)).alias("since"),
+        F.lead("Start_Date").over(Window.partitionBy("Bike_Id").orderBy("Start_Date")).alias("until"),
+    ).filter(F.col("station_id").isNotNull() & F.col("since").isNotNull() & (F.col("until").isNull() | (F.col("since") < F.col("until"))))
+    changes = F.array(
+        F.struct(F.col("since").alias("date"), F.lit(1).alias("change")), F.struct(F.col("until").alias("date"), F.lit(-1).alias("change"))
+    )
+    daily = (
+        stays.select("station_id", F.explode(changes).alias("c"))
+        .filter(F.col("c.date").isNotNull())
+        .groupBy("station_id", "c.date")
+        .agg(F.sum("c.change").alias("change"))
+    )
+    by_date = Window.partitionBy("station_id").orderBy("date")
+    last_day = trips.agg(F.max("Start_Date").alias("day")).scalar()
+    levels = (
+        daily.withColumn("bikes", F.sum("change").over(by_date.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("last", F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), last_day))
+        .withColumn("last", F.least("last", last_day))
+        .filter((F.col("bikes") > 0) & (F.col("date") <= F.col("last")))
+    )
+    return levels.select(F.explode(F.sequence("date", "last")).alias("date"), "station_id", "bikes")
+
+
 _R = f"WITH r AS ({CLEAN_RIDES_SQL})"
 
 BIKE_USAGE_SUMMARY_SQL = f"""{_R}
@@ -77,3 +118,14 @@ SELECT Bike_Id AS bike_id, CAST(count(*) AS BIGINT) AS trips, CAST(sum(Trip_Dura
        CAST(count(DISTINCT Start_Station_Id) AS BIGINT) AS stations
 FROM r WHERE Bike_Id IS NOT NULL GROUP BY 1
 """
+
+# Brute force: every bike's last trip before each midnight.
+STATION_BIKE_INVENTORY_SQL = f"""{_R},
+t AS (SELECT DISTINCT Bike_Id, Start_Time, Start_Date, End_Time, End_Station_Id FROM r WHERE Bike_Id IS NOT NULL AND Start_Time IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series(min(Start_Date), max(Start_Date), INTERVAL 1 DAY)) AS DATE) AS date FROM t),
+k AS (SELECT *, lead(Start_Date) OVER (PARTITION BY Bike_Id ORDER BY Start_Time, End_Time NULLS FIRST, End_Station_Id NULLS FIRST) AS until FROM t)
+SELECT d.date, End_Station_Id AS station_id, CAST(count(*) AS BIGINT) AS bikes
+FROM d JOIN k ON k.Start_Date <= d.date AND (k.until IS NULL OR k.until > d.date)
+WHERE End_Station_Id IS NOT NULL AND End_Time <= CAST(d.date + 1 AS TIMESTAMP)
+GROUP BY 1, 2
+"""

@@ -55,6 +55,55 @@ def station_running_balance(net_flow: DataFrame) -> DataFrame:
     return net_flow.select("station_id", "date", "net", F.sum("net").over(w).alias("balance"))
 
 
+def station_rebalancing_needs(rides: DataFrame) -> DataFrame:
+    """Per station and hour of day: bikes taken and returned, the mean net
+    change and running balance of a day, and the stock needed at midnight so
+    that the station does not run empty on a typical day.
+
+    Trips are counted per (station, hour) first, so a station's 24 rows are
+    built from at most 24 counts.
+    """
+
+    def end(station: str, time: str, taken: int) -> F.Column:
+        known = F.col(station).isNotNull() & F.col(time).isNotNull()
+        return F.when(
+            known,
+            F.struct(F.col(station).alias("station_id"), F.hour(time).alias("hour"), F.lit(taken).alias("taken"), F.lit(1 - taken).alias("returned")),
+        )
+
+    both = F.array_compact(F.array(end("Start_Station_Id", "Start_Time", 1), end("End_Station_Id", "End_Time", 0)))
+    used = rides.select(F.explode(both).alias("e")).groupBy("e.station_id", "e.hour").agg(
+        F.sum("e.taken").alias("taken"), F.sum("e.returned").alias("returned")
+    )
+    counts = used.groupBy("station_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", F.struct("taken", "returned")))).alias("by_hour")
+    )
+    hours = counts.select("station_id", "by_hour", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    hourly = hours.select(
+        "station_id",
+        "hour",
+        *[F.coalesce(F.try_element_at("by_hour", F.col("hour"))[c], F.lit(0)).cast("bigint").alias(c) for c in ("taken", "returned")],
+    )
+    station = Window.partitionBy("station_id")
+    so_far = station.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    days = rides.agg(F.countDistinct("Start_Date").alias("days"))
+    return (
+        hourly.withColumn("net", F.col("returned") - F.col("taken"))
+        .withColumn("balance", F.sum("net").over(so_far))
+        .withColumn("needed", F.greatest(F.lit(0), -F.min("balance").over(station)))
+        .withColumn("days", days.scalar())
+        .select(
+            "station_id",
+            "hour",
+            "taken",
+            "returned",
+            F.try_divide("net", "days").alias("mean_net"),
+            F.try_divide("balance", "days").alias("mean_balance"),
+            F.try_divide("needed", "days").alias("needed_at_midnight"),
+        )
+    )
+
+
 def od_pair_counts(rides: DataFrame) -> DataFrame:
     return (
         rides.filter(F.col("End_Station_Id").isNotNull())
@@ -297,3 +346,17 @@ SELECT sp.station_id, sp.valid_from, lead(sp.valid_from) OVER (PARTITION BY sp.s
        best.name, sp.sightings
 FROM sp JOIN best USING (station_id, version)
 """
+
+STATION_REBALANCING_NEEDS_SQL = f"""{_R},
+e AS (SELECT Start_Station_Id AS station_id, hour(Start_Time) AS hour, 1 AS taken, 0 AS returned FROM r
+      WHERE Start_Station_Id IS NOT NULL AND Start_Time IS NOT NULL
+      UNION ALL
+      SELECT End_Station_Id, hour(End_Time), 0, 1 FROM r WHERE End_Station_Id IS NOT NULL AND End_Time IS NOT NULL),
+h AS (SELECT s.station_id, CAST(hours.h AS INTEGER) AS hour, CAST(coalesce(sum(taken), 0) AS BIGINT) AS taken,
+             CAST(coalesce(sum(returned), 0) AS BIGINT) AS returned
+      FROM (SELECT DISTINCT station_id FROM e) s CROSS JOIN range(24) hours(h)
+      LEFT JOIN e ON e.station_id = s.station_id AND e.hour = hours.h GROUP BY 1, 2),
+n AS (SELECT *, (returned - taken) / (SELECT count(DISTINCT Start_Date) FROM r) AS mean_net FROM h),
+b AS (SELECT *, sum(mean_net) OVER (PARTITION BY station_id ORDER BY hour) AS mean_balance FROM n)
+SELECT *, greatest(0, max(-mean_balance) OVER (PARTITION BY station_id)) AS needed_at_midnight FROM b
+"""

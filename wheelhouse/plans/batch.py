@@ -118,6 +118,14 @@ def station_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     return stations.station_running_balance(stations.station_daily_net_flow(rides_fact(spark, folder)))
 
 
+def station_rebalancing_needs(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.station_rebalancing_needs(rides_fact(spark, folder))
+
+
+def station_bike_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return bikes.station_bike_inventory(rides_fact(spark, folder))
+
+
 def od_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return stations.od_pair_counts(rides_fact(spark, folder))
 
@@ -204,6 +212,10 @@ def trips_by_temperature_band(spark: SparkSession, folder: str) -> DataFrame:
     return weather_ops.trips_by_temperature_band(rides_fact(spark, folder), clean_weather(spark, folder))
 
 
+def trip_duration_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_ops.trip_duration_by_weather(rides_fact(spark, folder), clean_weather(spark, folder))
+
+
 def precipitation_effect(spark: SparkSession, folder: str) -> DataFrame:
     return weather_ops.precipitation_effect(rides_fact(spark, folder), clean_weather(spark, folder))
 
@@ -289,6 +301,10 @@ def trip_validation(spark: SparkSession, folder: str) -> DataFrame:
     return loads.validate_trips(spark, trips(spark, folder), run_folder(spark, "validation"))
 
 
+def conform_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.conform_trips(spark, trips(spark, folder), run_folder(spark, "warehouse"))
+
+
 def partition_rides_fact(spark: SparkSession, folder: str) -> DataFrame:
     return loads.partition_rides_fact(rides_fact(spark, folder), run_folder(spark, "warehouse") + "/rides_fact")
 

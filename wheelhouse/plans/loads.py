@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from wheelhouse.functions.timeparse import loose_wall_clock
 from wheelhouse.operators.clean import CLEAN_RIDES_SQL, clean_rides
 from wheelhouse.operators.quality import reason_counts, validation_reason
-from wheelhouse.schemas import STAGING_RIDES, TRIP_RECORDS
+from wheelhouse.schemas import ANNUAL, CASUAL, RIDE_FACT_NAMES, STAGING_RIDES, TRIP_RECORDS
 from wheelhouse.sources.storage import land, stored
 
 
@@ -32,6 +33,37 @@ def validate_trips(spark: SparkSession, trips: DataFrame, path: str) -> DataFram
     return reason_counts(stored_rows)
 
 
+def rider_type(c: str) -> F.Column:
+    """The label of a rider type, whatever its case and white space; NULL for other texts."""
+    text = F.lower(F.trim(F.regexp_replace(c, r"[\s\p{Z}]", " ")))
+    return F.when(text.isin("casual", "casual member"), CASUAL).when(text.isin("member", "annual member"), ANNUAL)
+
+
+def conform_trips(spark: SparkSession, trips: DataFrame, path: str, marker: str = "(revised)") -> DataFrame:
+    """Reconcile all deliveries into one row per trip id at ``<path>/trips``.
+
+    Times and rider types are read in every way the files write them.  Raw
+    rows without a trip id or a readable start time go to
+    ``<path>/quarantine`` with the reason.  Of a trip's other rows one stays
+    whole: from a revised file first, then with the fewest NULLs, then the
+    greatest by its columns in order.
+    """
+    start = loose_wall_clock("start_time")
+    reason = F.when(F.col("trip_id").isNull(), "null_trip_id").when(start.isNull(), "bad_start_time")
+    trips.withColumn("reason", reason).filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{path}/quarantine")
+    cleaned = trips.select(
+        *[F.col(raw).alias(name) for raw, name in RIDE_FACT_NAMES.items() if raw != "user_type"],
+        rider_type("user_type").alias("User_Type"),
+        start.alias("Start_Time"),
+        loose_wall_clock("end_time").alias("End_Time"),
+        "source_file",
+    ).filter(F.col("Trip_Id").isNotNull() & F.col("Start_Time").isNotNull())
+    row = F.struct(*cleaned.columns)
+    filled = sum((F.col(c).isNotNull().cast("int") for c in cleaned.columns), F.lit(0))
+    best = F.max(F.struct(F.col("source_file").contains(marker).alias("revised"), filled.alias("filled"), row.alias("row")))
+    return stored(spark, cleaned.groupBy("Trip_Id").agg(best.alias("best")).select("best.row.*"), "trips", f"{path}/trips")
+
+
 def partition_rides_fact(rides: DataFrame, path: str) -> DataFrame:
     """Write the trip fact partitioned by ``Year`` (NULL years in their own
     partition); a rerun replaces only the years it writes.  Returns rows per
@@ -148,3 +180,25 @@ SELECT s.* FROM t JOIN s ON t.Trip_Id = s.Trip_Id
 UNION ALL
 SELECT * FROM s WHERE Trip_Id IS NULL OR Trip_Id NOT IN (SELECT Trip_Id FROM t WHERE Trip_Id IS NOT NULL)
 """
+
+CONFORM_TRIPS_SQL = r"""
+WITH c AS (
+  SELECT trip_id AS Trip_Id, trip_duration AS Trip_Duration, start_station_id AS Start_Station_Id, start_station_name AS Start_Station_Name,
+         end_station_id AS End_Station_Id, end_station_name AS End_Station_Name, bike_id AS Bike_Id,
+         CASE WHEN lower(trim(regexp_replace(user_type, '[\s\p{Z}]', ' ', 'g'))) IN ('casual', 'casual member') THEN 'Casual Member'
+              WHEN lower(trim(regexp_replace(user_type, '[\s\p{Z}]', ' ', 'g'))) IN ('member', 'annual member') THEN 'Annual Member' END AS User_Type,
+         CASE WHEN regexp_full_match(start_time, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?')
+              THEN coalesce(try_strptime(start_time, '%m/%d/%Y %H:%M'), try_strptime(start_time, '%m/%d/%Y %H:%M:%S')) END AS Start_Time,
+         CASE WHEN regexp_full_match(end_time, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?')
+              THEN coalesce(try_strptime(end_time, '%m/%d/%Y %H:%M'), try_strptime(end_time, '%m/%d/%Y %H:%M:%S')) END AS End_Time,
+         source_file
+  FROM trip_records),
+k AS (SELECT *, row_number() OVER (PARTITION BY Trip_Id ORDER BY contains(source_file, '(revised)') DESC,
+        (Trip_Duration IS NULL)::INT + (Start_Station_Id IS NULL)::INT + (Start_Station_Name IS NULL)::INT + (End_Station_Id IS NULL)::INT
+        + (End_Station_Name IS NULL)::INT + (Bike_Id IS NULL)::INT + (User_Type IS NULL)::INT + (End_Time IS NULL)::INT,
+        Trip_Duration DESC NULLS LAST, Start_Station_Id DESC NULLS LAST, Start_Station_Name DESC NULLS LAST,
+        End_Station_Id DESC NULLS LAST, End_Station_Name DESC NULLS LAST, Bike_Id DESC NULLS LAST, User_Type DESC NULLS LAST,
+        Start_Time DESC, End_Time DESC NULLS LAST, source_file DESC) AS rk
+      FROM c WHERE Trip_Id IS NOT NULL AND Start_Time IS NOT NULL)
+SELECT * EXCLUDE (rk) FROM k WHERE rk = 1
+"""
