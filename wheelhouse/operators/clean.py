@@ -50,13 +50,13 @@ def clean_rides(rides: DataFrame, as_written: bool = False) -> DataFrame:
     return parsed.select(*cols, *extra)
 
 
-def clean_weather(weather: DataFrame, as_written: bool = False) -> DataFrame:
+def clean_weather(weather: DataFrame, as_written: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw daily weather lines to seven typed columns.
 
     Temperatures and precipitation are decimal text read into 32-bit floats,
     snow depth is truncated toward zero to an integer, and ``Date`` is the
     ``yyyy-MM-dd`` date.  Accepts either the stored column names or the
-    climate-CSV headers.
+    climate-CSV headers.  Columns named in ``keep`` follow unchanged.
     """
     df = weather_from_headers(weather)
     if as_written:
@@ -73,6 +73,7 @@ def clean_weather(weather: DataFrame, as_written: bool = False) -> DataFrame:
         decimal_float("total_precip_mm").alias("Total_Precip_mm"),
         snow.alias("Snow_on_Grnd_cm"),
         iso_date("date_time").alias("Date"),
+        *keep,
     )
 
 

@@ -297,6 +297,19 @@ def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_weather_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    requests = fetch_weather(spark, folder)
+    answers = ingest.latest_answers(read_table(spark, folder, "web_responses"), "response_id")
+    return ingest.load_weather_downloads(spark, requests.join(answers, "url", "left"), run_folder(spark, "landing"))["weather"]
+
+
+def ingest_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    answers = read_table(spark, folder, "web_responses")
+    archives_table = answers.withColumnRenamed("response_id", "archive_id")
+    run = ingest.ingest_rides(spark, ingest.catalogue_pages(answers), archives_table, run_folder(spark, "landing"))
+    return ingest.run_report(run)
+
+
 def trip_validation(spark: SparkSession, folder: str) -> DataFrame:
     return loads.validate_trips(spark, trips(spark, folder), run_folder(spark, "validation"))
 

@@ -13,20 +13,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wheelhouse.functions import file_year, last_path_segment
+from wheelhouse.functions.names import parquet_name
+from wheelhouse.operators.clean import clean_weather
 from wheelhouse.operators.links import EXTRACT_LINKS_SQL, extract_links
 from wheelhouse.operators.members import flatten_members
 from wheelhouse.schemas import CONVERTED_RIDES
-from wheelhouse.sources.archives import expand_archives, parse_ride_csvs
+from wheelhouse.sources.archives import archive_inventory, expand_archives, parse_ride_csvs
+from wheelhouse.sources.climate import read_climate_file
 from wheelhouse.sources.fetch import fetch
 from wheelhouse.sources.storage import land, land_files, stored
-from wheelhouse.sources.tables import weather_from_headers, weather_to_headers
+from wheelhouse.sources.tables import file_name, weather_from_headers, weather_to_headers
 
 DEFAULT_MIN_YEAR = 2024
+CATALOGUE_ADDRESS = "https://data.city-portal.test/dataset/ride-share-ridership-data"
 CLIMATE_HOST = "https://climate.example.test"
 # Query string of the daily-climate bulk download; station id and year are filled in.
 CLIMATE_QUERY = "/climate_data/bulk_data_e.html?format=csv&stationID={station}&Year={year}&Month=10&Day=14&timeframe=2&submit=%20Download+Data"
 
 
+def latest_answers(answers: DataFrame, number: str) -> DataFrame:
+    """The latest answer of every URL, ties to the larger ``number``."""
+    latest = answers.groupBy("url").agg(F.max(F.struct("fetched_at", number)).alias("k")).select(F.col(f"k.{number}").alias(number))
+    return answers.join(latest, number, "left_semi")
+
+
+def catalogue_pages(answers: DataFrame, address: str = CATALOGUE_ADDRESS) -> DataFrame:
+    """The pages of the catalogue among web answers: the latest answer of each, where it is good."""
+    pages = answers.filter(F.substring_index("url", "?", 1) == address)
+    good = latest_answers(pages, "response_id").filter(F.col("http_status") == 200)
+    return good.select(F.col("response_id").alias("page_id"), F.col("content").cast("string").alias("html"))
+
+
 def responses(links: DataFrame, archives: DataFrame) -> DataFrame:
     """Answer each distinct link with its latest response (ties to the larger id).
 
@@ -36,11 +53,7 @@ def responses(links: DataFrame, archives: DataFrame) -> DataFrame:
     URL without any response gives ``not fetched``.
     """
     urls = links.select(F.col("href").alias("url")).distinct()
-    latest = archives.groupBy("url").agg(F.max(F.struct("fetched_at", "archive_id")).alias("k")).select(
-        "url", F.col("k.archive_id").alias("archive_id")
-    )
-    answer = latest.join(archives.drop("url"), "archive_id")
-    got = urls.join(answer, "url", "left")
+    got = urls.join(latest_answers(archives, "archive_id"), "url", "left")
     status = F.col("http_status")
     return got.select(
         "url",
@@ -117,7 +130,42 @@ def ingest_rides(
     parsed = stored(spark, convert(flat), "parsed", f"{landing}/_work/parsed")
     converted = write_converted(spark, parsed, f"{landing}/_work/converted")
     landed = land_by_year(converted, f"{landing}/rides", min_year)
-    return {"fetched": fetched, "members": members, "rejected": rejected_rows(parsed), "converted": converted, "landed": landed}
+    return {
+        "fetched": fetched,
+        "members": members,
+        "files": flat.drop("content"),
+        "rejected": rejected_rows(parsed),
+        "converted": converted,
+        "landed": landed,
+    }
+
+
+def run_report(run: dict[str, DataFrame]) -> DataFrame:
+    """What became of every link of an ``ingest_rides`` run: its answer, the
+    outcome, and how many ride files its archive gave, had rejected and landed."""
+    names = run["files"].filter(F.col("name").endswith(".csv")).select("archive_id", "name")
+    rejected = run["rejected"].select("name", F.lit(1).alias("rejected"))
+    landed = run["landed"].select(F.col("source_file").alias("parquet"), F.lit(1).alias("landed"))
+    files = (
+        names.join(rejected, "name", "left")
+        .join(landed, parquet_name("name") == landed["parquet"], "left")
+        .groupBy("archive_id")
+        .agg(F.count(F.lit(1)).alias("csv_files"), F.count("rejected").alias("rejected"), F.count("landed").alias("landed"))
+    )
+    # An archive with members was readable; only the others are opened again.
+    fetched = run["fetched"]
+    empty = fetched.filter(F.col("http_status") == 200).join(run["members"].select("archive_id"), "archive_id", "left_anti")
+    unreadable = archive_inventory(empty).filter(~F.col("readable")).select("archive_id", F.lit(True).alias("unreadable"))
+    links = fetched.select("url", "http_status", "archive_id").join(unreadable, "archive_id", "left").join(files, "archive_id", "left")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("csv_files", "rejected", "landed")}
+    outcome = (
+        F.when(F.col("archive_id").isNull(), "not_fetched")
+        .when(F.col("http_status").isNull() | (F.col("http_status") != 200), "failed")
+        .when(F.col("unreadable"), "unreadable")
+        .when(counts["csv_files"] == 0, "no_rides")
+        .otherwise("ok")
+    )
+    return links.select("url", "http_status", outcome.alias("outcome"), *[c.alias(name) for name, c in counts.items()])
 
 
 def fetch_weather(
@@ -188,7 +236,7 @@ def ingest_weather(
 def read_landed_weather(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Landed climate CSVs under their raw column names, each line with its file's name."""
     lines = spark.read.schema(schema).options(header="true", enforceSchema="false", **KEEP_SPACES).csv(path)
-    return weather_from_headers(lines.select("*", F.col("_metadata.file_name").alias("source_file")))
+    return weather_from_headers(lines.select("*", file_name().alias("source_file")))
 
 
 def download_archives(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -200,10 +248,36 @@ def download_archives(spark: SparkSession, pages: DataFrame) -> DataFrame:
 
 
 def land_downloads(downloads: DataFrame, landing: str) -> None:
-    """Land the good answers of ``download_weather`` as ``<landing>/weather/<file>``, as they came."""
-    good = downloads.filter(F.col("http_status") == 200)
-    text = F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", "")
-    land_files(good.select("file_name", text.alias("value")), f"{landing}/weather", "file_name", "text")
+    """Land the good answers of ``download_weather`` as ``<landing>/weather/<file>``, unchanged.
+
+    The text writer ends every row with a separator, so each file's last
+    character serves as that: nearly always a line break, hence one write.
+    """
+    text = F.col("content").cast("string")
+    good = downloads.filter((F.col("http_status") == 200) & (F.length(text) > 0)).withColumn("last", F.right(text, F.lit(1)))
+    for (last,) in good.select("last").distinct().collect():
+        ended = good.filter(F.col("last") == last).select("file_name", text.substr(F.lit(1), F.length(text) - 1).alias("value"))
+        land_files(ended, f"{landing}/weather", "file_name", "text", lineSep=last)
+
+
+def load_weather_downloads(spark: SparkSession, downloads: DataFrame, landing: str) -> dict[str, DataFrame]:
+    """Land the climate files among the answers of ``download_weather`` and
+    load them as cleaned weather with each line's ``source_file``.
+
+    Returns ``weather`` and ``failed``: the requests without a usable file and
+    why, also written to ``<landing>/failed_requests``.  None stops the run.
+    """
+    read = stored(spark, downloads.withColumn("file", read_climate_file("content")), "weather-downloads")
+    error = F.coalesce("error", F.concat(F.lit("HTTP "), F.col("http_status").cast("string")), F.lit("not fetched"))
+    reason = F.when(F.col("http_status") == 200, F.col("file.problem")).otherwise(error)
+    failed = read.select("url", "file_name", "http_status", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    good = read.filter((F.col("http_status") == 200) & F.col("file.problem").isNull())
+    land_downloads(good, landing)
+    lines = good.select(F.col("file_name").alias("source_file"), F.explode("file.lines").alias("line")).select("line.*", "source_file")
+    return {
+        "weather": clean_weather(lines, keep=("source_file",)),
+        "failed": stored(spark, failed, "failed_requests", f"{landing}/failed_requests"),
+    }
 
 
 # DuckDB statements of the requests and the landed weather lines.
