@@ -241,6 +241,18 @@ def test_personal_data_adds_likely_spans(spark, odd_rows):
     assert rows[1]["spans"] == "" and rows[1]["n_email"] == 0 and len(rows) == len({r[0] for r in odd_rows})
 
 
+def test_numbers_side_by_side_are_found():
+    """All numbers are made up for this test."""
+    judge = personal_data.train([prose(i, 40) for i in range(200)])
+    for text, want in (
+        ("555-123-4567 555-987-6543", ["555-123-4567", "555-987-6543"]), ("2024-05-01 555-123-4567", ["555-123-4567"]),
+        (" ".join(["555-201-3344"] * 30), ["555-201-3344"] * 30), ("2024-05-01 2024-05-02 10.50 300 1200", []),
+    ):
+        assert [text[a:b] for a, _, b in sorted(judge.accepted(text, []))] == want
+    text = "12345678 4111.1111.1111.1111"
+    assert (9, 2, len(text)) in set(personal_data.proposals(text))
+
+
 def test_chat_views(spark):
     """A made-up talk of three, with a forged turn mark."""
     said = [

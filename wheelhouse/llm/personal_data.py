@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import batched
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +33,10 @@ DIGIT = re.compile(r"[0-9]")
 
 #: Spans worth a second look: addresses spelt out, and numbers in groups.
 SPELT = re.compile(r"[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64}(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z][\w-]{1,62}){1,4}", re.ASCII)
-GROUPED = re.compile(r"\(?[0-9]{1,19}+(?:[\x20().-]{1,2}[0-9]{1,19}+){0,7}")
+GROUP = re.compile(r"[0-9]{1,19}+")
+JOINT = re.compile(r"[\x20().-]{1,2}")
+#: What follows a span that ends inside a number.
+CUT = re.compile(r"[.-][0-9]")
 CUES = {
     "email": re.compile(r"(?i)e-?mail|contact|write|reach"),
     "card": re.compile(r"(?i)card|visa|account|payment"),
@@ -41,6 +45,8 @@ CUES = {
 #: Characters before a span that count as its surroundings.
 BEFORE = 24
 SAMPLE = 300
+#: Spans judged at a time.
+RATED = 10_000
 PRECISION = 0.99
 Span = tuple[int, int, int]  # start, kind by its place in KINDS, end
 
@@ -82,16 +88,33 @@ def well_formed(text: str) -> list[Span]:
     return sorted(found)
 
 
-def proposals(text: str) -> list[Span]:
+def numbers(text: str) -> Iterator[Span]:
+    """Every run of neighbouring digit groups with as many digits as a card or phone number.
+
+    Numbers that stand side by side form one chain of groups, so runs start at
+    each group; the most digits a number has bound how far they reach.
+    """
+    groups = [m.span() for m in GROUP.finditer(text)]
+    for i, (start, _) in enumerate(groups):
+        n, before = 0, None
+        start -= text[start - 1 : start] == "("
+        for a, b in groups[i : i + 19]:
+            n += b - a
+            if n > 19 or (before is not None and not JOINT.fullmatch(text, before, a)):
+                break
+            before = b
+            if n >= 13:
+                yield start, 2, b
+            if 7 <= n <= 15:
+                yield start, 3, b
+
+
+def proposals(text: str) -> Iterator[Span]:
     """Overlapping spans that may be personal data."""
-    found = []
     if "@" in text or "(at)" in text or "[at]" in text:
-        found += [(m.start(), 0, m.end()) for m in SPELT.finditer(text)]
+        yield from ((m.start(), 0, m.end()) for m in SPELT.finditer(text))
     if DIGIT.search(text):
-        for m in GROUPED.finditer(text):
-            n = len(only_digits(m[0]))
-            found += [(m.start(), 2, m.end())] * (13 <= n <= 19) + [(m.start(), 3, m.end())] * (7 <= n <= 15)
-    return found
+        yield from numbers(text)
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -105,12 +128,16 @@ def features(text: str, span: Span) -> list[float]:
         inside.count("("), inside.count("."), inside.count("-"), inside.count(" "), float(len(digits) > 1 and luhn(digits)),
         float(bool(cue and cue.search(before))), float(before[-1:].isalnum() or before[-1:] in tuple("+-./$=\"'")),
         float(after.isalnum() or after in tuple("%/=\"'")), float("@" in inside), float("at)" in inside or "at]" in inside),
+        len(groups[1]) if len(groups) > 1 else 0, float(bool(CUT.match(text, end))), float(bool(CUT.match(text[max(0, start - 2) : start][::-1]))),
     ]
 
 
 def examples(texts: list[str], rng: np.random.Generator) -> Iterator[tuple[str, Span, int]]:
     """Texts with one span put in, and whether it is personal: common spellings of
-    addresses and numbers, and of dates, amounts, versions and serial numbers."""
+    addresses and numbers, and of dates, amounts, versions and serial numbers.
+
+    Some of the numbers also stand side by side, where runs that cut one or join
+    two are not personal."""
     some = lambda n: "".join(map(str, rng.integers(0, 10, n)))
     for text in texts:
         gap = text.find(" ", int(rng.integers(0, max(1, len(text)))))
@@ -119,15 +146,22 @@ def examples(texts: list[str], rng: np.random.Generator) -> Iterator[tuple[str,
         card = next(digits + str(d) for d in range(10) if luhn(digits + str(d)))
         area, line = f"{rng.integers(200, 999)}", some(4)
         user, host = f"user{some(2)}", f"mail{some(1)}"
-        for kind, good, made, cue in (
+        forms = (
             (0, 1, f"{user} (at) {host} (dot) com", ""), (0, 1, f"{user} [at] {host}.org", "email "), (0, 0, f"{user} @ {some(2)}.x{some(1)}", ""),
             (2, 1, f"{card[:4]}.{card[4:8]}.{card[8:12]}.{card[12:]}", "card "), (2, 0, some(16), ""), (2, 0, f"{some(4)}.{some(4)}.{some(4)}.{some(4)}", ""),
             (3, 1, f"({area}) {some(3)}-{line}", ""), (3, 1, f"{area}-{some(3)}-{line}", "phone "), (3, 1, f"{area}.{some(3)}.{line}", "call "),
             (3, 0, f"20{some(2)}-0{rng.integers(1, 9)}-1{some(1)}", ""), (3, 0, some(int(rng.integers(7, 15))), ""), (3, 0, f"{some(3)}.{some(5)}", ""),
             (3, 0, f"{some(1)}.{some(2)}.{some(4)}", ""), (3, 0, f"{some(4)} {some(4)}", ""), (3, 0, f"{some(3)} {some(3)} {some(3)}", ""),
-        ):
+        )
+        for kind, good, made, cue in forms:
             start = len(head) + len(cue)
             yield head + cue + made + " " + tail, (start, kind, start + len(made)), good
+        line, personal = head, set()
+        for place in rng.integers(3, len(forms), 3):
+            kind, good, made, _ = forms[place]
+            personal |= {(len(line), kind, len(line) + len(made))} if good else set()
+            line += made + " "
+        yield from ((line + tail, span, int(span in personal)) for span in numbers(line))
 
 
 @dataclass
@@ -137,16 +171,20 @@ class Judge:
 
     def accepted(self, text: str, taken: list[Span]) -> list[Span]:
         """Proposed spans that pass their kind's threshold, likeliest first where they overlap; none touches ``taken``."""
-        rated = []
-        for span in proposals(text):
-            if span[1] in self.trees and not any(span[0] < b and a < span[2] for a, _, b in taken):
-                p = probability(self.trees[span[1]], np.array([features(text, span)]))[0]
-                if p >= self.thresholds[span[1]]:
-                    rated.append((-p, span))
+        used, rated = bytearray(len(text)), []
+        for a, _, b in taken:
+            used[a:b] = b"\1" * (b - a)
+        free = (span for span in proposals(text) if span[1] in self.trees and used.find(1, span[0], span[2]) < 0)
+        for some in batched(free, RATED):
+            for kind in {span[1] for span in some}:
+                spans = [span for span in some if span[1] == kind]
+                p = probability(self.trees[kind], np.array([features(text, span) for span in spans]))
+                rated += [(-q, span) for q, span in zip(p.tolist(), spans) if q >= self.thresholds[kind]]
         kept: list[Span] = []
-        for _, span in sorted(rated):
-            if not any(span[0] < b and a < span[2] for a, _, b in kept):
-                kept.append(span)
+        for _, (a, kind, b) in sorted(rated):
+            if used.find(1, a, b) < 0:
+                used[a:b] = b"\1" * (b - a)
+                kept.append((a, kind, b))
         return kept
 
 
