@@ -160,6 +160,14 @@ def test_one_of_each_keeps_whole_rows(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(classes)
 
 
+def test_one_of_each_drops_repeated_and_unnamed_rows(spark):
+    """Made-up deliveries: one row many times, copies without an id, and near copies under one id."""
+    first, second, third = (prose(i, 200, 5000) for i in (50, 51, 52))
+    rows = [(1, first)] * 20 + [(None, first), (None, first + " end"), (2, second), (2, second + " end"), (None, third), (None, third)]
+    kept = near_copies.one_of_each(table(spark, [(i, t, "en", "a") for i, t in rows])).collect()
+    assert sorted((r["doc_id"] or 0, r["text"][:20]) for r in kept) == sorted([(1, first[:20]), (2, second[:20]), (0, third[:20])])
+
+
 def test_leaks_survive_substitutions(spark, odd_rows):
     items = [(1, prose(70, 30)), (2, prose(71, 14)), (3, "too short"), (4, None), (None, prose(72, 30))]
     bench = spark.createDataFrame(items, "item_id long, text string")

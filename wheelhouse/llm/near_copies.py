@@ -213,11 +213,18 @@ def near_copies(docs: DataFrame, recall: float = RECALL) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each class the row with the smallest doc_id stays."""
-    dropped = near_copies(docs).where("doc_id != class_id").select("doc_id", "key").distinct()
-    key = text_key(F.col("text"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), key.alias("key"))
-    return rows.join(dropped, ["doc_id", "key"], "left_anti").select("doc.*")
+    """The rows of ``docs`` without near copies: of each class one row stays, with the smallest doc_id.
+
+    Each row has a number of its own here, so repeated rows, rows without a
+    doc_id and texts that share one are compared like all others.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    rows = stored(docs.sparkSession, rows, "numbered-rows")
+    classes = near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "class_id")
+    doc_id = F.col("doc.doc_id").cast("long")
+    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row")
+    first = rows.select("row", order.alias("order")).join(classes, "row").groupBy("class_id").agg(F.min("order").alias("order"))
+    return rows.join(first.select("order.row"), "row", "left_semi").select("doc.*")
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
