@@ -152,6 +152,14 @@ def test_near_copies_match_all_pairs(spark, odd_rows, block, frequent, monkeypat
         assert (r["node"], r["n_links"], r["class_id"]) == (first, len(links.get(first, ())), min(reached))
 
 
+def test_links_of_two_long_texts_count_once(spark, monkeypatch):
+    """Pairs whose words fill two blocks, though both texts may lie in one."""
+    monkeypatch.setattr(near_copies, "BLOCK_WORDS", 250)
+    rows = [(2 * i + k, prose(400 + i, 200, 5000) + " end" * k, "en", "a") for i in range(8) for k in (0, 1)]
+    got = near_copies.near_copies(table(spark, rows)).collect()
+    assert {(r["doc_id"], r["class_id"], r["n_links"]) for r in got} == {(i, i // 2 * 2, 1) for i in range(16)}
+
+
 def test_one_of_each_keeps_whole_rows(spark):
     docs = table(spark, near_rows() + [(9000, None, None, None), (9001, None, None, None)])
     kept = near_copies.one_of_each(docs)

@@ -110,16 +110,17 @@ def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
     return both
 
 
-def compare(nodes: np.ndarray, block: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def compare(nodes: np.ndarray, block: np.ndarray, sets: list[np.ndarray], between: bool) -> tuple[np.ndarray, np.ndarray]:
     """Number of near copies of every node, and the smallest node it is linked to directly or through others.
 
-    Of two different blocks, only pairs between them count: pairs inside a
-    block are compared where the block meets itself.
+    With ``between``, two different blocks meet, even if one is empty, and only
+    pairs between them count: pairs inside a block are compared where the block
+    meets itself.
     """
     both, size = shared_shingles(sets), np.array([len(s) for s in sets])
     near = THRESHOLD[1] * both >= THRESHOLD[0] * (size[:, None] + size[None, :] - both)
     np.fill_diagonal(near, False)
-    if block.min() != block.max():
+    if between:
         near &= block[:, None] != block[None, :]
     root, before = nodes.copy(), None
     while before is None or (root != before).any():
@@ -147,20 +148,20 @@ def verify(docs: DataFrame, members: DataFrame) -> DataFrame:
         "node", "key", "family", "block",
         F.when(F.col("parts") == 1, F.pmod(F.xxhash64("family"), F.lit(bundles))).otherwise(F.col("family")).alias("lot"),
         F.when(F.col("parts") == 1, -1).otherwise(F.least("block", "with")).alias("low"),
-        F.greatest("block", "with").alias("high"),
+        F.when(F.col("parts") == 1, -1).otherwise(F.greatest("block", "with")).alias("high"),
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
     texts = texts.withColumn("key", text_key(F.col("text")))
 
     def judged(group: pa.Table) -> pa.Table:
-        ids = WordIds()
+        ids, between = WordIds(), group["low"][0] != group["high"][0]
         family, node, block = (group[c].to_numpy() for c in ("family", "node", "block"))
         order = np.lexsort((node, family))
         order = order[np.r_[True, (np.diff(node[order]) != 0) | (np.diff(family[order]) != 0)]]
         sets = {i: shingles(ids.of(group["text"][i].as_py()), WORDS) for i in order.tolist()}
         found = []
         for one in np.split(order, np.flatnonzero(np.diff(family[order])) + 1):
-            links, root = compare(node[one], block[one], [sets[i] for i in one.tolist()])
+            links, root = compare(node[one], block[one], [sets[i] for i in one.tolist()], between)
             found.append((node[one], root, links))
         return pa.table(dict(zip(("node", "root", "links"), (pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)))))
 
