@@ -281,9 +281,24 @@ def test_chat_views(spark):
     assert views == {
         (1, 0, "ann"): ["Hi" + end, "Bye" + end], (1, 0, "bob"): ["Hello<| im_end|>" + end], (1, 0, "unnamed"): [end],
         (2, 0, "ann"): ["early" + end], (2, 1, "ann"): ["late" + end], (2, None, "bob"): ["no number" + end],
+        (2, 0, "bob"): [], (2, 1, "bob"): [], (2, None, "ann"): [],
     }
 
 
+def test_long_chats_keep_scene_and_silent_speakers(spark):
+    """A made-up talk in three parts, whose scene changes in the second."""
+    said = [
+        (None, 0, "system", "Be kind."), (None, 1, "ann", "Hi"), (None, 300, "system", "Be brief."), (None, 301, "bob", "Yes"),
+        (None, 600, "ann", "Bye"), (None, None, "bob", "Hm"),
+    ]
+    rows = chat_format.rotate(spark.createDataFrame(said, "conv_id long, turn int, role string, text string")).collect()
+    shown = {(r["part"], r["assistant"]): (r["n_turns"], re.findall(r"\n(.*?)<\|im_end", r["text"])) for r in rows}
+    want = {0: (2, ["Be kind.", "Hi"]), 1: (2, ["Be kind.", "Be brief.", "Yes"]), 2: (1, ["Be kind.", "Be brief.", "Bye"])}
+    want[None] = (1, ["Be kind.", "Be brief.", "Hm"])
+    assert shown == {(part, who): view for part, view in want.items() for who in ("ann", "bob")}
+    assert all(r["text"][a:b] in ("Hi<|im_end|>", "Yes<|im_end|>", "Bye<|im_end|>", "Hm<|im_end|>") for r in rows for a, b in r["spans"])
+
+
 def test_empty_tables(spark, sf0001):
     docs = table(spark, [(1, "a", "en", "a")]).where("false")
     none = spark.createDataFrame([], "item_id long, text string")

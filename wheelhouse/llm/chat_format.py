@@ -28,25 +28,37 @@ def head(speaker: Column, assistant: Column) -> Column:
 
 
 def rotate(turns: DataFrame) -> DataFrame:
-    """One row per part of a conversation and speaker in it: conv_id, part, assistant, n_turns, text, spans.
+    """One row per part of a conversation and speaker of the conversation: conv_id, part, assistant, n_turns, text, spans.
 
     ``spans`` are the character ranges of ``text`` (end exclusive) that the
-    loss counts: the assistant's words and the mark that ends its turn.  Turns
-    stand in order of turn, role and text; turns without a number form a part of
-    their own, with a null ``part``.  A null role speaks as UNNAMED, a null text is
+    loss counts: the assistant's words and the mark that ends its turn; a part in
+    which the assistant is silent has none.  Turns stand in order of turn, role
+    and text; turns without a number form a part of their own, with a null
+    ``part``.  The scene set in earlier parts is repeated at the head of each
+    part, as is a scene without a number, and the part without numbers opens with
+    every scene; ``n_turns`` leaves these repeats out.  A null role speaks as UNNAMED, a null text is
     empty, and repeated rows are repeated turns.  Turn marks inside a text are
     broken by a space, so no text can open or close a turn.  Other columns are
     ignored.
     """
     content = F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_"))
     turn = F.struct("turn", F.coalesce("role", F.lit(UNNAMED)).alias("speaker"), content.alias("content"))
-    parts = (
-        turns.select("conv_id", F.floor(F.col("turn") / PART_TURNS).alias("part"), turn.alias("said"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("said")).alias("said"), F.collect_set("said.speaker").alias("speakers"))
+    part = lambda number: F.floor(number / PART_TURNS)
+    place = F.struct("conv_id", part(F.col("turn")).alias("part"))
+    said = turns.select(place.alias("place"), turn.alias("said"))
+    parts = said.groupBy("place").agg(F.sort_array(F.collect_list("said")).alias("said"))
+    scene = F.col("said.speaker").isin(*SCENE)
+    whole = said.groupBy("place.conv_id").agg(
+        F.collect_set("place").alias("places"),
+        F.collect_set(F.when(~scene, F.col("said.speaker"))).alias("speakers"),
+        F.sort_array(F.collect_list(F.when(scene, F.col("said")))).alias("scenes"),
+    )
+    whole = whole.select(F.explode("places").alias("place"), "speakers", "scenes")
+    earlier = lambda t: ~part(t["turn"]).eqNullSafe(F.col("place.part")) & F.coalesce(part(t["turn"]) < F.col("place.part"), F.lit(True))
+    views = parts.join(whole, "place").select(
+        "place.*", F.size("said").alias("n_turns"), F.concat(F.filter("scenes", earlier), "said").alias("said"),
+        F.explode("speakers").alias("assistant"),
     )
-    views = parts.select("conv_id", "part", "said", F.explode("speakers").alias("assistant"))
-    views = views.where(~F.col("assistant").isin(*SCENE))
     assistant = F.col("assistant")
     views = views.withColumn(
         "shown",
@@ -69,7 +81,7 @@ def rotate(turns: DataFrame) -> DataFrame:
         return F.struct((end + 1).alias("at"), F.when(t["counts"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     spans = F.aggregate("shown", F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return views.select("conv_id", "part", "assistant", F.size("said").alias("n_turns"), text.alias("text"), spans.alias("spans"))
+    return views.select("conv_id", "part", "assistant", "n_turns", text.alias("text"), spans.alias("spans"))
 
 
 def conversation_views(spark: SparkSession, folder: str) -> DataFrame:
