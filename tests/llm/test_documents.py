@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -193,6 +194,24 @@ def test_leaks_survive_substitutions(spark, odd_rows):
     assert decontamination.without_leaks(docs, bench.where("false")).count() == len(rows)
 
 
+def test_short_and_unnamed_items_leak(spark):
+    bench = spark.createDataFrame([(None, prose(73, 30)), (5, prose(74, 8)), (6, prose(75, 7))], "item_id long, text string")
+    docs = table(spark, [(i, f"a b {prose(73 + i, n)} c d", "en", "a") for i, n in enumerate((30, 8, 7))])
+    leaked = {r[0]: r[1] for r in decontamination.find_leaks(docs, bench).select("doc.doc_id", "leaked").collect()}
+    assert leaked == {0: [None], 1: [5], 2: []}
+    assert [r["doc_id"] for r in decontamination.without_leaks(docs, bench).collect()] == [2]
+
+
+def test_every_accepted_substitution_in_short_items_is_found():
+    for n in range(decontamination.SHORTEST, decontamination.STRETCH + 1):
+        item = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        seeds = decontamination.Seeds([(1, item)])
+        for changed in combinations(range(n), int(n * (1 - decontamination.AGREEMENT) + 1e-9)):
+            words = item.copy()
+            words[list(changed)] = 7
+            assert seeds.leaks(words) == {1}, (n, changed)
+
+
 def test_benchmark_blocks_give_the_same_leaks(spark, sf0001, monkeypatch):
     whole = decontamination.benchmark_leaks(spark, sf0001).collect()
     monkeypatch.setattr(decontamination, "BLOCK_WORDS", 500)

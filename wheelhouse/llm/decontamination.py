@@ -20,12 +20,14 @@ from wheelhouse.sources.tables import read_table
 
 #: Together these meet every 13 words of which any two are substituted.
 MASKS = ("11101011", "110100111")
+#: Together these meet every shorter item, down to SHORTEST words, of which AGREEMENT holds.
+SHORT_MASKS = ("111011", "1101011", "1110011")
 #: A leak is a stretch of this many words (or a whole shorter item) ...
 STRETCH = 13
 #: ... of which this share agrees.
 AGREEMENT = 0.8
-#: Items with fewer words than a mask's ones say too little to be searched for.
-SHORTEST = 9
+#: Items with fewer words are phrases that any text may hold, and are not searched for.
+SHORTEST = 8
 #: Benchmark words searched for in one pass over the documents.
 BLOCK_WORDS = 500_000
 FILTER_BITS = 22
@@ -34,12 +36,14 @@ FILTER_BITS = 22
 class Seeds:
     """Seed hashes of a block of benchmark items, and the items' words."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]]):
+    def __init__(self, items: list[tuple[int | None, np.ndarray]]):
         self.items = items
         self.tables = []
-        for mask in MASKS:
+        short = [len(words) < STRETCH for _, words in items]
+        for mask in (MASKS if not all(short) else ()) + (SHORT_MASKS if any(short) else ()):
             offsets = tuple(i for i, c in enumerate(mask) if c == "1")
-            found = [sequences(words, offsets) for _, words in items]
+            meant = mask in SHORT_MASKS
+            found = [sequences(words if s == meant else words[:0], offsets) for s, (_, words) in zip(short, items)]
             hashes = np.concatenate([np.empty(0, np.uint64), *found])
             owner = np.repeat(np.arange(len(items)), [len(f) for f in found])
             place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(f)) for f in found)])
@@ -60,14 +64,14 @@ class Seeds:
                 found.update(zip(owner[a:b].tolist(), (p - place[a:b]).tolist()))
         return found
 
-    def leaks(self, words: np.ndarray) -> list[int]:
+    def leaks(self, words: np.ndarray) -> set[int | None]:
         """Ids of the items of which ``words`` hold a stretch."""
         found = set()
         for k, shift in self.overlaps(words):
             name, item = self.items[k]
             if name not in found and agrees(item, words, shift):
                 found.add(name)
-        return sorted(found)
+        return found
 
 
 def agrees(item: np.ndarray, words: np.ndarray, shift: int) -> bool:
@@ -86,7 +90,7 @@ def blocks(benchmark: DataFrame) -> Iterator[Seeds]:
     rows = benchmark.select(F.col("item_id").cast("long"), F.lower("text").cast("binary")).distinct()
     for name, text in rows.toLocalIterator():
         words = ids.of(text)
-        if name is None or len(words) < SHORTEST:
+        if len(words) < SHORTEST:
             continue
         items.append((name, words))
         held += len(words)
@@ -100,7 +104,8 @@ def blocks(benchmark: DataFrame) -> Iterator[Seeds]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc`` (a document's columns) and ``leaked``, the ids of benchmark items it holds.
 
-    Case is ignored.  Null and empty texts hold none, an empty benchmark is
+    Case is ignored.  Items without an id are searched for as well, and stand as
+    one null at the end of ``leaked``.  Null and empty texts hold none, an empty benchmark is
     found nowhere, and items of fewer than SHORTEST words are not searched
     for.  A benchmark of any size is searched for in blocks, one pass each.
     """
@@ -113,7 +118,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             ids = WordIds()
             for part in steps(batches):
                 hits = [shared.value.leaks(ids.of(t)) for t in part["plain"].to_pylist()]
-                leaked = [sorted({*old, *new}) for old, new in zip(part["leaked"].to_pylist(), hits)]
+                leaked = [sorted({*old, *new}, key=lambda name: (name is None, name or 0)) for old, new in zip(part["leaked"].to_pylist(), hits)]
                 yield pa.RecordBatch.from_arrays([part["doc"], pa.array(leaked, pa.list_(pa.int64()))], ["doc", "leaked"])
 
         found = found.withColumn("plain", F.lower("doc.text").cast("binary")).mapInArrow(search, found.schema)
