@@ -1,10 +1,9 @@
 """Documents that share most of their five-word sequences.
 
 Equal texts are one text from the start.  Every text gets a MinHash signature,
-cut into several labels; the sorted labels of one tree are a prefix trie, and
-similar texts share long prefixes in some tree.  Prefixes are shortened until
-two texts at the similarity threshold meet with the wanted probability.  Texts
-that meet form families, and inside a family every pair is compared exactly.
+cut into several labels, and similar texts share long prefixes of some label.
+All prefixes have one length, the longest at which two texts at the similarity
+threshold meet with the wanted probability.  Texts that meet form families, and inside a family every pair is compared exactly.
 """
 
 from __future__ import annotations
