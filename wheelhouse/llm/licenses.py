@@ -71,8 +71,6 @@ SHARE = 0.8
 
 #: What parts words once they are in lower case: every ASCII character but digits and letters.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: A word in any case.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 class Template(NamedTuple):
@@ -125,7 +123,8 @@ def diagonals(docs: DataFrame, known: list[Template]) -> DataFrame:
     runs = runs.select("*", F.explode(F.array(F.lit(SHORT_RUN), F.lit(LONG_RUN))).alias("run"))
     runs = runs.withColumn("hash", run_hash(F.col("words"), F.col("place"), F.col("run")))
     hits = runs.join(F.broadcast(template_runs(docs.sparkSession, known)), "hash")
-    hits = hits.where(F.slice("words", F.col("place") + 1, F.col("run")) == F.col("same"))
+    # Not as a plain equality, which would become a join key and cut a slice for every run instead of every hit.
+    hits = hits.where(F.coalesce(F.slice("words", F.col("place") + 1, F.col("run")) == F.col("same"), F.lit(False)))
     return hits.groupBy("doc_id", "key", "template", (F.col("place") - F.col("at")).alias("diagonal")).agg(F.collect_set("at").alias("at"))
 
 
@@ -172,7 +171,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     )
     found = found.groupBy("doc_id", "key").agg(F.array_sort(F.collect_list(span)).alias("found"))
     # Equal rows are counted before they meet what was found, so that none of them fills a task.
-    n_words = F.regexp_count("text", F.lit(WORD))
+    n_words = F.size(text_words(F.col("text")))
     counted = rows.select("doc_id", "key", n_words.cast("long").alias("n_words")).groupBy("doc_id", "key", "n_words").agg(F.count("*").alias("copies"))
     same = counted["doc_id"].eqNullSafe(found["doc_id"]) & (counted["key"] == found["key"])
     joined = counted.join(found, same, "left").select(
