@@ -6,7 +6,7 @@ import zipfile
 
 import pytest
 from pyspark.sql import functions as F
-from test_ingest import HEADER, ROW, archive_table, zipped
+from test_ingest import HEADER, ROW, archive_table, convert_csv, zipped
 
 from wheelhouse.functions.html import anchor_tags, has_class_token, href_of
 from wheelhouse.functions.numbers import decimal_double
@@ -38,18 +38,18 @@ def test_bad_archives_do_not_stop_the_others(spark):
         warnings.simplefilter("ignore")
         twice = zipped([("a.csv", b"old"), ("a.csv", b"new")])
     table = archive_table(spark, [(1, 200, damaged()), (2, 200, locked()), (3, 200, twice)])
-    assert [(r["archive_id"], bytes(r["content"])) for r in archives.expand_archives(table).collect()] == [(3, b"new")]
+    assert [(r["archive_id"], bytes(r["content"])) for r in archives.expand_archives(table)[0].collect()] == [(3, b"new")]
     assert {r["archive_id"]: r["readable"] for r in archives.archive_inventory(table).collect()} == {1: False, 2: False, 3: True}
 
 
 def test_unclosed_quote_in_a_large_file():
     text = HEADER + "\n" + ROW.replace('North"', "North") + "\n" + (ROW.replace('"', "") + "\n") * 3000
-    assert archives.convert_csv("a.csv", text.encode())[0] == "ragged_row"
+    assert convert_csv("a.csv", text.encode())[0] == "ragged_row"
 
 
-@pytest.mark.parametrize("trip_id,want", [("9007199254740993", 9007199254740993), ("9" * 25, None), ("1e999999999", None), ("12.0", 12), ("1.5", None)])
+@pytest.mark.parametrize("trip_id,want", [("9007199254740993", 9007199254740993), ("9" * 25, None), ("1e999999999", None), ("1e99999999999999999999", None), ("12.0", 12), ("1.5", None)])
 def test_ids_are_exact(trip_id, want):
-    reason, rows = archives.convert_csv("a.csv", f"{HEADER}\n{trip_id}{ROW[1:]}\n".encode())
+    reason, rows = convert_csv("a.csv", f"{HEADER}\n{trip_id}{ROW[1:]}\n".encode())
     assert [r[0] for r in rows] == ([want] if want else []) and reason == (None if want else "bad_number")
 
 

@@ -14,13 +14,23 @@ from pyspark.sql import functions as F
 from wheelhouse.functions import file_year
 from wheelhouse.operators import files, links, members
 from wheelhouse.plans import ingest
+from wheelhouse.schemas import CONVERTED_RIDES
 from wheelhouse.sources import archives
-from wheelhouse.sources.archives import convert_csv
+from wheelhouse.sources.ride_csv import file_lines
 
 HEADER = "Trip Id,Trip  Duration,Start Station Id,Start Time,Start Station Name,End Station Id,End Time,End Station Name,Bike Id,User Type"
 ROW = '1,700.0,7000,01/05/2024 08:00,"Dock, North",7001,01/05/2024 08:10,Dock South,55,Casual Member'
 
 
+def convert_csv(name, data):
+    """(reason a ride CSV is rejected, its trips)"""
+    rows = [r for batch in file_lines(name, data, salvage=False) for r in batch.to_pylist()]
+    (own,) = [r for r in rows if r["lines"] is not None]
+    trips = [tuple(r[c] for c in CONVERTED_RIDES.fieldNames()) for r in rows if r["lines"] is None]
+    assert own["lines"] == len(trips) or own["reason"]
+    return own["reason"], trips
+
+
 def zipped(entries):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
@@ -45,16 +55,17 @@ def archive_table(spark, rows):
 def test_expand_two_levels(spark):
     inner = zipped([("old.csv", b"x")])
     outer = zipped([("top.csv", b"a"), ("y/", b""), ("y/m.csv", b"b"), ("y/inner.ZIP", inner), ("../evil.csv", b"e"), ("/abs.csv", b"e")])
-    df = archives.expand_archives(archive_table(spark, [(1, 200, outer), (2, 404, b"<html>"), (3, 200, outer[:40])]))
+    df, unreadable = archives.expand_archives(archive_table(spark, [(1, 200, outer), (2, 404, b"<html>"), (3, 200, outer[:40]), (4, 200, None)]))
+    assert sorted(r["archive_id"] for r in unreadable.where("problem != ''").collect()) == [3, 4]
     got = sorted((r["parent"] or "", r["member"], r["depth"], r["length"]) for r in df.collect())
     assert got == [("", "top.csv", 1, 1), ("", "y/m.csv", 1, 1), ("y/inner.ZIP", "old.csv", 2, 1)]
-    one = archives.expand_archives(archive_table(spark, [(1, 200, outer)]), max_depth=1)
+    one = archives.expand_archives(archive_table(spark, [(1, 200, outer)]), max_depth=1)[0]
     assert sorted(r["member"] for r in one.collect()) == ["top.csv", "y/inner.ZIP", "y/m.csv"]
 
 
 def test_unreadable_inner_zip_stays_a_file(spark):
     outer = zipped([("bad.zip", b"not a zip")])
-    df = archives.expand_archives(archive_table(spark, [(1, 200, outer)]))
+    df, _ = archives.expand_archives(archive_table(spark, [(1, 200, outer)]))
     assert [(r["member"], r["depth"]) for r in df.collect()] == [("bad.zip", 1)]
 
 
@@ -96,7 +107,6 @@ def test_flatten_settles_names(spark):
 )
 def test_convert_csv_reasons(text, reason):
     got, rows = convert_csv("Bike share ridership 2024-01.csv", text.encode("utf-8"))
-    rows = list(rows)
     assert got == reason
     if reason is None:
         assert rows == [(1, 700.0, 7000, "01/05/2024 08:00", "Dock, North", 7001, "01/05/2024 08:10", "Dock South", 55, "Casual Member", "Bike share ridership 2024-01.parquet")]
@@ -108,27 +118,27 @@ def test_convert_csv_aligns_reordered_columns_and_rejects_bad_utf8():
     order = list(reversed(range(10)))
     text = ",".join(cols[i] for i in order) + "\n" + ",".join(f'"{values[i]}"' for i in order) + "\n"
     reason, rows = convert_csv("b.csv", text.encode())
-    rows = list(rows)
     assert reason is None and rows[0][4] == "Dock, North" and rows[0][0] == 1
     assert convert_csv("c.csv", b"\xff\xfe" + HEADER.encode())[0] == "not_utf8"
 
 
 def test_land_by_year_replaces_only_its_files(spark, tmp_folder):
-    from wheelhouse.schemas import CONVERTED_RIDES
-
     def rows(name, n):
         return [(i, 1.0, 7000, "01/05/2024 08:00", "A", 7001, None, None, 1, "Casual Member", name) for i in range(n)]
 
     first = spark.createDataFrame(rows("trips 2024-01.parquet", 3) + rows("trips 2024-02.parquet", 2) + rows("trips 2023-12.parquet", 1), CONVERTED_RIDES)
-    landed = ingest.land_by_year(first, f"{tmp_folder}/rides")
+    counted = lambda table: table.groupBy("source_file").agg(F.count("*").alias("rows"))
+    header_only = spark.createDataFrame([("trips 2025-01.parquet", 0), ("trips 2019-01.parquet", 0)], "source_file string, rows long")
+    landed = ingest.land_by_year(first, counted(first).union(header_only), f"{tmp_folder}/rides")
     assert sorted((r["destination"], r["rows"]) for r in landed.collect()) == [
         ("rides/2024/trips 2024-01.parquet", 3),
         ("rides/2024/trips 2024-02.parquet", 2),
+        ("rides/2025/trips 2025-01.parquet", 0),
     ]
     for r in landed.collect():
         assert spark.read.parquet(f"{tmp_folder}/{r['destination']}").count() == r["rows"]
     again = spark.createDataFrame(rows("trips 2024-01.parquet", 4), CONVERTED_RIDES)
-    ingest.land_by_year(again, f"{tmp_folder}/rides")
+    ingest.land_by_year(again, counted(again), f"{tmp_folder}/rides")
     stored = spark.read.parquet(f"{tmp_folder}/rides/*/*").groupBy("source_file").count()
     assert {r[0]: r[1] for r in stored.collect()} == {"trips 2024-01.parquet": 4, "trips 2024-02.parquet": 2}
 
@@ -180,14 +190,43 @@ def test_extract_links_rules(spark):
     assert got == [(1, "x?a=1&b=2"), (2, "bare"), (3, "gt"), (4, "x?a=1&b=2")]
 
 
-def test_every_csv_is_converted_or_rejected(spark, sf001):
-    from wheelhouse.plans import batch
-
-    names = {r[0] for r in batch.flatten_members(spark, sf001).filter(F.col("name").endswith(".csv")).select("name").collect()}
-    converted = {r[0][: -len(".parquet")] + ".csv" for r in batch.csv_to_parquet(spark, sf001).select("source_file").distinct().collect()}
-    rejected = {r[0] for r in batch.rejected_files(spark, sf001).collect()}
-    assert names == converted | rejected
-    assert not converted & rejected
+def test_every_csv_is_converted_or_rejected(spark, tmp_folder):
+    # Made-up files: a sound one, one with a header only, and one for each reason.
+    bad_line, no_number = "1,2,3", ROW.replace("700.0", "abc")
+    texts = {
+        "a.csv": f"{HEADER}\n{ROW}\n{ROW}\n",
+        "empty é.csv": HEADER,
+        "ragged.csv": f"{HEADER}\n{ROW}\n{bad_line}\n\n{no_number}\n{ROW}\n",
+        "number.csv": f"{HEADER}\n{no_number}\n,,,,,,,,,\n",
+        "header.csv": "Trip Id\n1\n",
+        "latin.csv": HEADER + "\n\xff",
+    }
+    table = spark.createDataFrame([(n, t.encode("latin-1" if n == "latin.csv" else "utf-8")) for n, t in texts.items()], "name string, content binary")
+    parsed = ingest.convert(table)
+    converted = ingest.write_converted(spark, parsed, f"{tmp_folder}/converted")
+    assert converted.groupBy("source_file").count().collect() == [("a.parquet", 2)]
+    for name, n in (("a", 2), ("empty é", 0)):
+        one = spark.read.parquet(f"{tmp_folder}/converted/source_file={name}.parquet")
+        assert one.count() == n and one.columns == CONVERTED_RIDES.fieldNames()[:-1]
+    rejected = {tuple(r) for r in ingest.rejected_rows(parsed).collect()}
+    assert rejected == {("ragged.csv", "ragged_row"), ("number.csv", "bad_number"), ("header.csv", "bad_header"), ("latin.csv", "not_utf8")}
+
+    saved = ingest.salvage(spark, table, f"{tmp_folder}/salvage")
+    assert sorted((r["source_file"], r["trip_id"]) for r in saved.fillna(0).collect()) == [("number.parquet", 0), ("ragged.parquet", 1), ("ragged.parquet", 1)]
+    bad = sorted((r["name"], r["reason"], len(r["fields"])) for r in spark.read.parquet(f"{tmp_folder}/salvage/quarantine").collect())
+    assert bad == [("number.csv", "bad_number", 10), ("ragged.csv", "bad_number", 10), ("ragged.csv", "ragged_row", 0), ("ragged.csv", "ragged_row", 3)]
+
+
+def test_a_long_file_is_read_in_blocks(monkeypatch):
+    from wheelhouse.sources import ride_csv
+
+    monkeypatch.setattr(ride_csv, "BLOCK_BYTES", 500)
+    lines = [f"{i}{ROW[1:]}" for i in range(1, 400)]
+    reason, rows = convert_csv("a.csv", "\n".join([HEADER, *lines]).encode())
+    assert reason is None and [r[0] for r in rows] == list(range(1, 400))
+    long = ROW.replace("Dock, North", "Dock\n" * 500)
+    assert convert_csv("a.csv", f"{HEADER}\n{long}\n".encode())[1][0][4] == "Dock\n" * 500
+    assert convert_csv("a.csv", "\n".join([HEADER, *lines, "1,2"]).encode())[0] == "ragged_row"
 
 
 def test_folder_listing_and_archives(spark, tmp_folder):
@@ -204,8 +243,21 @@ def test_folder_listing_and_archives(spark, tmp_folder):
         f.write(inner)
     listed = list_folder(spark, tmp_folder, ".zip").collect()
     assert [(r["name"], r["length"]) for r in listed] == [("a.zip", len(inner))]
-    members_rows = archives.expand_archives(archives_from_folder(spark, tmp_folder)).collect()
-    assert [(r["member"], r["content"]) for r in members_rows] == [("m.csv", b"1")]
+    for found, _ in (archives.expand_archives(archives_from_folder(spark, tmp_folder)), archives.expand_folder(spark, tmp_folder)):
+        assert [(r["member"], r["content"]) for r in found.collect()] == [("m.csv", b"1")]
+
+
+def test_archives_in_a_folder_are_read_member_by_member(spark, tmp_folder):
+    inner = zipped([("old.csv", b"x")])
+    good = zipped([("top.csv", b"a" * 5000), ("y/", b""), ("y/inner.ZIP", inner), ("../evil.csv", b"e")])
+    torn = bytearray(zipped([("first.csv", b"some text"), ("last.csv", b"more text")]))
+    torn[torn.index(b"more")] ^= 1
+    for name, body in (("good one.zip", good), ("torn.zip", bytes(torn)), ("page.zip", b"<html>")):
+        with open(f"{tmp_folder}/{name}", "wb") as f:
+            f.write(body)
+    found, unreadable = archives.expand_folder(spark, tmp_folder)
+    assert sorted((r["parent"] or "", r["member"], r["length"]) for r in found.collect()) == [("", "top.csv", 5000), ("y/inner.ZIP", "old.csv", 1)]
+    assert unreadable.where("problem != ''").count() == 2
 
 
 def test_fetch_file_urls(spark, tmp_folder):

@@ -257,7 +257,9 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expand_archives(spark: SparkSession, folder: str) -> DataFrame:
-    return stored(spark, archives.expand_archives(read_table(spark, folder, "ride_archives")), "members")
+    members, unreadable = archives.expand_archives(read_table(spark, folder, "ride_archives"))
+    unreadable.write.parquet(run_folder(spark, "unreadable-archives"))
+    return members
 
 
 def flatten_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,8 +278,14 @@ def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.rejected_rows(_parsed(spark, folder))
 
 
+def salvage_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.salvage(spark, flatten_members(spark, folder), run_folder(spark, "salvage"))
+
+
 def land_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.land_by_year(csv_to_parquet(spark, folder), run_folder(spark, "landing") + "/rides")
+    parsed = _parsed(spark, folder)
+    landing = run_folder(spark, "landing") + "/rides"
+    return ingest.land_by_year(ingest.converted_rows(parsed), ingest.converted_files(parsed), landing)
 
 
 def ingest_rides(spark: SparkSession, folder: str) -> DataFrame:

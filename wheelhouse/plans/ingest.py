@@ -8,7 +8,7 @@ same plan runs against stored responses or a table filled by a fetcher.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,10 +18,11 @@ from wheelhouse.operators.clean import clean_weather
 from wheelhouse.operators.links import EXTRACT_LINKS_SQL, extract_links
 from wheelhouse.operators.members import flatten_members
 from wheelhouse.schemas import CONVERTED_RIDES
-from wheelhouse.sources.archives import archive_inventory, expand_archives, parse_ride_csvs
+from wheelhouse.sources.archives import expand_archives
 from wheelhouse.sources.climate import read_climate_file
 from wheelhouse.sources.fetch import fetch
-from wheelhouse.sources.storage import land, land_files, stored
+from wheelhouse.sources.ride_csv import parse_ride_csvs, salvage_ride_csvs
+from wheelhouse.sources.storage import land, land_files, stored, write_empty
 from wheelhouse.sources.tables import file_name, weather_from_headers, weather_to_headers
 
 DEFAULT_MIN_YEAR = 2024
@@ -73,44 +74,67 @@ def fetch_urls(spark: SparkSession, pages: DataFrame, archives: DataFrame, path:
     return stored(spark, responses(extract_links(pages), archives), "fetched", path)
 
 
+def ride_csvs(members: DataFrame) -> DataFrame:
+    return members.filter(F.col("name").endswith(".csv"))
+
+
 def convert(members: DataFrame) -> DataFrame:
-    """Parse the flattened ``.csv`` members: typed rows plus one row per rejected file."""
-    return parse_ride_csvs(members.filter(F.col("name").endswith(".csv")))
+    """Parse the flattened ``.csv`` members: typed trips plus one row per file."""
+    return parse_ride_csvs(ride_csvs(members))
 
 
 def converted_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reason").isNull()).select(*CONVERTED_RIDES.fieldNames())
+    return parsed.filter(F.col("lines").isNull()).select(*CONVERTED_RIDES.fieldNames())
+
+
+def converted_files(parsed: DataFrame) -> DataFrame:
+    """source_file and number of rows of every accepted file, files without rows included."""
+    accepted = parsed.filter(F.col("lines").isNotNull() & F.col("reason").isNull())
+    return accepted.select(parquet_name("name").alias("source_file"), F.col("lines").alias("rows"))
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reason").isNotNull()).select("name", "reason")
+    return parsed.filter(F.col("lines").isNotNull() & F.col("reason").isNotNull()).select("name", "reason")
+
+
+def without_rows(files: DataFrame, name: Column | str = "source_file") -> list[str]:
+    """Names of the files that hold a header only."""
+    return [n for (n,) in files.filter(F.col("rows") == 0).select(name).collect()]
 
 
 def write_converted(spark: SparkSession, parsed: DataFrame, path: str) -> DataFrame:
-    """One Parquet output per accepted file (a folder per ``source_file``)."""
-    return land(converted_rows(parsed), path, ["source_file"], CONVERTED_RIDES)
+    """One Parquet output per accepted file (a folder per ``source_file``), also for a file without rows."""
+    rows = converted_rows(parsed)
+    written = land(rows, path, ["source_file"], CONVERTED_RIDES)
+    write_empty(rows, path, "source_file", without_rows(converted_files(parsed)))
+    return written
 
 
-def land_by_year(converted: DataFrame, path: str, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
+def salvage(spark: SparkSession, members: DataFrame, path: str) -> DataFrame:
+    """Recover the sound lines of the ride CSVs that the conversion rejects for single bad lines.
+
+    Bad lines are written to ``<path>/quarantine`` with their file, the reason
+    and their fields as they stand; none is padded or cut.  Returns the trips.
+    """
+    found = stored(spark, salvage_ride_csvs(ride_csvs(members)), "salvaged", f"{path}/lines")
+    bad = found.filter(F.col("reason").isNotNull())
+    bad.select("name", "reason", "fields").write.mode("overwrite").parquet(f"{path}/quarantine")
+    return found.filter(F.col("reason").isNull()).select(*CONVERTED_RIDES.fieldNames())
+
+
+def land_by_year(converted: DataFrame, files: DataFrame, path: str, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
     """Land converted files with a recent year as ``<path>/<year>/<file>``.
 
-    A rerun replaces only the files it writes.  Returns one row per landed
-    file: destination (with ``rides`` for ``path``), source_file, file_year, rows.
+    ``files`` lists them with their number of rows.  A rerun replaces only the
+    files it writes.  Returns one row per landed file: destination (with
+    ``rides`` for ``path``), source_file, file_year, rows.
     """
     year = file_year("source_file")
-    keep = converted.filter(F.col("source_file").endswith(".parquet") & (year >= min_year))
+    recent = F.col("source_file").endswith(".parquet") & (year >= min_year)
     place = F.concat_ws("/", year.cast("string"), "source_file")
-    land_files(keep.select(*CONVERTED_RIDES.fieldNames(), place.alias("place")), path, "place")
-    return (
-        keep.groupBy("source_file", year.alias("file_year"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(
-            F.concat_ws("/", F.lit("rides"), F.col("file_year").cast("string"), F.col("source_file")).alias("destination"),
-            "source_file",
-            "file_year",
-            "rows",
-        )
-    )
+    keep, landed = converted.filter(recent), files.filter(recent)
+    land_files(keep.select(*CONVERTED_RIDES.fieldNames(), place.alias("place")), path, "place", empty=without_rows(landed, place))
+    return landed.select(F.concat_ws("/", F.lit("rides"), place).alias("destination"), "source_file", year.alias("file_year"), "rows")
 
 
 def ingest_rides(
@@ -125,14 +149,15 @@ def ingest_rides(
     (fetched bodies, unpacked members, parsed rows) is stored once."""
     fetched = fetch_urls(spark, pages, archives, f"{landing}/_work/fetched")
     downloads = fetched.filter(F.col("http_status") == 200).select("archive_id", "http_status", "content")
-    members = stored(spark, expand_archives(downloads, max_depth), "members", f"{landing}/_work/members")
+    members, unreadable = expand_archives(downloads, max_depth, f"{landing}/_work/members")
     flat = flatten_members(members)
     parsed = stored(spark, convert(flat), "parsed", f"{landing}/_work/parsed")
     converted = write_converted(spark, parsed, f"{landing}/_work/converted")
-    landed = land_by_year(converted, f"{landing}/rides", min_year)
+    landed = land_by_year(converted, converted_files(parsed), f"{landing}/rides", min_year)
     return {
         "fetched": fetched,
         "members": members,
+        "unreadable": unreadable,
         "files": flat.drop("content"),
         "rejected": rejected_rows(parsed),
         "converted": converted,
@@ -152,11 +177,8 @@ def run_report(run: dict[str, DataFrame]) -> DataFrame:
         .groupBy("archive_id")
         .agg(F.count(F.lit(1)).alias("csv_files"), F.count("rejected").alias("rejected"), F.count("landed").alias("landed"))
     )
-    # An archive with members was readable; only the others are opened again.
-    fetched = run["fetched"]
-    empty = fetched.filter(F.col("http_status") == 200).join(run["members"].select("archive_id"), "archive_id", "left_anti")
-    unreadable = archive_inventory(empty).filter(~F.col("readable")).select("archive_id", F.lit(True).alias("unreadable"))
-    links = fetched.select("url", "http_status", "archive_id").join(unreadable, "archive_id", "left").join(files, "archive_id", "left")
+    unreadable = run["unreadable"].select("archive_id", F.lit(True).alias("unreadable"))
+    links = run["fetched"].select("url", "http_status", "archive_id").join(unreadable, "archive_id", "left").join(files, "archive_id", "left")
     counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("csv_files", "rejected", "landed")}
     outcome = (
         F.when(F.col("archive_id").isNull(), "not_fetched")

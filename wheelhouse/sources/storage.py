@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,17 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str, path: str | None =
     return spark.read.schema(df.schema).parquet(target)
 
 
+def write_empty(rows: DataFrame, path: str, column: str, names: list[str], fmt: str = "parquet", **options: str) -> None:
+    """Write a file with the columns of ``rows`` and no rows for each of ``names``, as the partition of that name.
+
+    Spark's partitioned writer leaves out values without rows.
+    """
+    utils = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    nothing = rows.drop(column).limit(0).coalesce(1)
+    for name in names:
+        nothing.write.mode("overwrite").format(fmt).options(**options).save(f"{path}/{column}={utils.escapePathName(name)}")
+
+
 def land(
     df: DataFrame,
     path: str,
@@ -44,9 +56,11 @@ def land(
     return reader.parquet(path)
 
 
-def land_files(rows: DataFrame, path: str, name: str, fmt: str = "parquet", **options: str) -> None:
+def land_files(rows: DataFrame, path: str, name: str, fmt: str = "parquet", empty: Sequence[str] = (), **options: str) -> None:
     """Write the rows of every value of column ``name`` as the file ``<path>/<value>``.
 
+    Values in ``empty`` have no rows and get a file without any.
+
     Values may hold folders, such as ``2024/trips.parquet``; the column itself
     is not written.  The files are written in a folder beside their places and
     moved there once all are complete: a file of the same name is replaced,
@@ -63,6 +77,7 @@ def land_files(rows: DataFrame, path: str, name: str, fmt: str = "parquet", **op
     writer = rows.repartition(name).write.format(fmt).options(**options).option("maxRecordsPerFile", "0")
     try:
         writer.partitionBy(name).save(work.toString())
+        write_empty(rows, work.toString(), name, empty, fmt, **options)
         for status in system.globStatus(hadoop.Path(work, "*=*/part-*")):
             written = status.getPath()
             target = hadoop.Path(path, unquote(written.getParent().getName().split("=", 1)[1]))
