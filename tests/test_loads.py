@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from wheelhouse.operators import clean
+from wheelhouse.operators import clean, quality
 from wheelhouse.plans import loads, transform
 from wheelhouse.schemas import TRIP_RECORDS
+from wheelhouse.sources.storage import publish
 from wheelhouse.streaming import trips as streams
 
 
@@ -50,14 +51,14 @@ def test_transform_modes_and_rerun(spark, tmp_folder):
 def test_staging_load_appends_and_refuses_nulls(spark, tmp_folder):
     table = "rides_stage_test"
     good = trips_df(spark, [trip(1), trip(2)])
-    out = loads.staging_load(spark, good, table, f"{tmp_folder}/rides").collect()[0]
-    assert (out["loaded_rows"], out["table_rows"]) == (2, 2)
-    out = loads.staging_load(spark, good, table, f"{tmp_folder}/rides").collect()[0]
-    assert (out["loaded_rows"], out["table_rows"]) == (2, 4)
+    assert loads.staging_load(spark, good, table, f"{tmp_folder}/rides") == 2
+    assert loads.staging_load(spark, good, table, f"{tmp_folder}/rides") == 2
     with pytest.raises(loads.LoadError):
         loads.staging_load(spark, trips_df(spark, [trip(3), trip(None)]), table, f"{tmp_folder}/rides")
     assert spark.table(table).count() == 4
     assert dict(spark.table(table).dtypes)["End_Station_Id"] == "double"
+    report = loads.staging_loads(spark, {"bad": trips_df(spark, [trip(None)]), "good": good}, table, f"{tmp_folder}/rides")
+    assert [tuple(r) for r in report.collect()] == [("bad", True, 0, 4), ("good", False, 2, 6)]
 
 
 def test_staging_frame_raises_on_null_id(spark):
@@ -69,7 +70,7 @@ def test_merge_by_trip_id(spark, tmp_folder):
     base = [trip(1, source="a"), trip(1, source="a"), trip(2, source="a"), trip(None, source="a")]
     revised = [trip(1, source="a (revised)", duration=99), trip(3, source="a (revised)"), trip(None, source="a (revised)")]
     rides = clean.clean_rides(trips_df(spark, base + revised))
-    merged = loads.merge_revisions(spark, rides, f"{tmp_folder}/fact")
+    merged = loads.merge_revisions(spark, rides, "merged_rides", tmp_folder)
     got = sorted(((r["Trip_Id"] or 0), r["Trip_Duration"], r["source_file"]) for r in merged.collect())
     assert got == [
         (0, 60, "a"),
@@ -81,7 +82,25 @@ def test_merge_by_trip_id(spark, tmp_folder):
     ]
     dup = clean.clean_rides(trips_df(spark, base + revised + [trip(3, source="b (revised)")]))
     with pytest.raises(loads.LoadError):
-        loads.merge_revisions(spark, dup, f"{tmp_folder}/fact2")
+        loads.merge_revisions(spark, dup, "merged_twice", tmp_folder)
+    assert spark.table("merged_twice").count() == 4
+
+
+def test_a_stopped_write_leaves_the_old_table_whole(spark, tmp_folder):
+    publish(spark, spark.range(5), "numbers", tmp_folder)
+    with pytest.raises(Exception, match="stop"):
+        publish(spark, spark.range(9, numPartitions=3).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).cast("long").alias("id")), "numbers", tmp_folder)
+    assert spark.table("numbers").count() == 5
+    assert publish(spark, spark.range(7), "numbers", tmp_folder).count() == spark.table("numbers").count() == 7
+
+
+def test_revision_changes(spark):
+    rows = [trip(1), trip(1, user=None), trip(2, user=None), trip(3), trip(None)]
+    name = "f (revised).parquet"
+    rows += [trip(1, source=name, duration=61), trip(1, source=name, user=None), trip(2, source=name), trip(3, source=name, user=None), trip(4, source=name), trip(None, source=name)]
+    got = {r["column_name"]: tuple(r)[2:] for r in quality.revision_changes(trips_df(spark, rows)).collect()}
+    assert got["user_type"] == (4, 2, 2, 1, 1) and got["trip_duration"] == (4, 2, 1, 0, 0) and got["bike_id"] == (4, 2, 0, 0, 0)
+    assert len(got) == 9
 
 
 def test_partitioned_fact_overwrites_only_written_years(spark, tmp_folder):

@@ -108,6 +108,60 @@ _START = _RAW_TIME.format(c="start_time")
 _END = _RAW_TIME.format(c="end_time")
 _YEAR = r"CAST(NULLIF(regexp_extract({c}, '(^|[^\p{{L}}\p{{N}}_])([0-9]{{4}})([^\p{{L}}\p{{N}}_]|$)', 2), '') AS INTEGER)"
 
+def revision_changes(trips: DataFrame, marker: str = "(revised)") -> DataFrame:
+    """What the rows of revised files would change: one row per file and column.
+
+    A revised row is matched if another delivery has its trip id, else it is
+    new.  ``changed`` counts matched rows whose value no original of the trip
+    has, ``filled`` those among them whose originals are all NULL there, and
+    ``emptied`` those that are NULL themselves.
+    """
+    columns = [c for c in trips.columns if c not in ("trip_id", "source_file")]
+    revised = F.col("source_file").contains(marker)
+    ids = F.col("trip_id").isNotNull()
+    wanted = trips.filter(revised & ids).select("trip_id").distinct()
+    # Only the distinct values of the trips that were revised are gathered.
+    originals = trips.filter(ids & ~revised).join(wanted, "trip_id", "left_semi").groupBy("trip_id").agg(
+        *[F.collect_set(c).alias(f"{c}_values") for c in columns], *[F.max(F.col(c).isNull()).alias(f"{c}_missing") for c in columns]
+    )
+    rows = trips.filter(revised)
+    # Rows without an id are new; they skip the join, where they would meet in one task.
+    compared = rows.filter(ids).join(originals.withColumn("matched", F.lit(True)), "trip_id", "left")
+    compared = compared.unionByName(rows.filter(~ids), allowMissingColumns=True)
+
+    def counts(c: str) -> F.Column:
+        value, values, missing = F.col(c), F.col(f"{c}_values"), F.col(f"{c}_missing")
+        changed = F.col("matched") & F.when(value.isNull(), ~missing).otherwise(~F.array_contains(values, value))
+        return F.struct(
+            F.lit(c).alias("column_name"),
+            F.count_if(changed).alias("changed"),
+            F.count_if(changed & (F.size(values) == 0)).alias("filled"),
+            F.count_if(changed & value.isNull()).alias("emptied"),
+        )
+
+    files = compared.groupBy("source_file").agg(
+        F.count("matched").alias("matched"), F.count_if(F.col("matched").isNull()).alias("new_rows"), F.array(*map(counts, columns)).alias("columns")
+    )
+    return files.select("source_file", "matched", "new_rows", F.explode("columns").alias("c")).select(
+        "source_file", "c.column_name", "matched", "new_rows", "c.changed", "c.filled", "c.emptied"
+    )
+
+
+_REVISED_COLUMNS = [
+    "trip_duration", "start_station_id", "start_time", "start_station_name", "end_station_id", "end_time", "end_station_name", "bike_id", "user_type",
+]
+REVISION_CHANGES_SQL = """WITH r AS (SELECT *, row_number() OVER () AS n FROM trip_records WHERE contains(source_file, '(revised)')),
+o AS (SELECT * FROM trip_records WHERE NOT contains(source_file, '(revised)') AND trip_id IS NOT NULL)
+""" + " UNION ALL ".join(
+    f"""SELECT source_file, '{c}' AS column_name, count(*) FILTER (k > 0) AS matched, count(*) FILTER (k = 0) AS new_rows,
+count(*) FILTER (k > 0 AND same = 0) AS changed, count(*) FILTER (k > 0 AND same = 0 AND given = 0) AS filled,
+count(*) FILTER (k > 0 AND same = 0 AND v IS NULL) AS emptied
+FROM (SELECT r.source_file, r.n, any_value(r.{c}) AS v, count(o.trip_id) AS k, count(o.{c}) AS given,
+             count(*) FILTER (o.trip_id IS NOT NULL AND r.{c} IS NOT DISTINCT FROM o.{c}) AS same
+      FROM r LEFT JOIN o ON r.trip_id = o.trip_id GROUP BY r.source_file, r.n) GROUP BY source_file"""
+    for c in _REVISED_COLUMNS
+)
+
 DEDUP_TRIPS_SQL = "SELECT DISTINCT * FROM trip_records"
 
 REPEATED_TRIP_IDS_SQL = """

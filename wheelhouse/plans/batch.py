@@ -16,9 +16,9 @@ from wheelhouse.operators import files as files_ops
 from wheelhouse.operators import links as links_ops
 from wheelhouse.operators import members as members_ops
 from wheelhouse.plans import ingest, loads, workflow
-from wheelhouse.session import run_folder
+from wheelhouse.session import run_folder, shared_root
 from wheelhouse.sources import archives
-from wheelhouse.sources.storage import stored
+from wheelhouse.sources.storage import scratch_database, stored
 from wheelhouse.sources.tables import read_table
 
 
@@ -331,11 +331,19 @@ def partition_rides_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_rides_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.merge_revisions(spark, rides_fact(spark, folder), run_folder(spark, "warehouse") + "/rides_fact")
+    table = f"{scratch_database(spark, 'merge')}.rides_fact"
+    return loads.merge_revisions(spark, rides_fact(spark, folder), table, run_folder(spark, "warehouse"))
+
+
+def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.revision_changes(trips(spark, folder))
 
 
 def staging_load(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.staging_load(spark, trips(spark, folder), "rides", run_folder(spark, "warehouse") + "/rides")
+    """Two loads into a new staging table: all trips, which fails if any lacks its id, then those with an id."""
+    rows = trips(spark, folder)
+    inputs = {"all": rows, "with_id": rows.where("trip_id IS NOT NULL")}
+    return loads.staging_loads(spark, inputs, f"{scratch_database(spark, 'staging')}.rides", run_folder(spark, "warehouse") + "/rides")
 
 
 def etl_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,9 +354,16 @@ def etl_run(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "weather_stations"),
         weather(spark, folder),
         run_folder(spark, "etl"),
+        # Runs of one cluster wait for each other, and for a crashed one no longer than its lease.
+        lease=workflow.RunLease(spark, f"{shared_root(spark)}/wheelhouse/etl-runs", wait=3600),
     )
 
 
+def scheduled_etl_runs(spark: SparkSession, folder: str) -> DataFrame:
+    stations, answers = read_table(spark, folder, "weather_stations"), read_table(spark, folder, "web_responses")
+    return workflow.scheduled_runs(spark, stations, answers, run_folder(spark, "etl"))
+
+
 # Approximate aggregates, graph and models ------------------------------------------------
 
 

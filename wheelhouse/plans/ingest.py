@@ -144,15 +144,18 @@ def ingest_rides(
     landing: str,
     min_year: int = DEFAULT_MIN_YEAR,
     max_depth: int = 2,
+    work: str | None = None,
 ) -> dict[str, DataFrame]:
     """The rides extract end to end.  Every intermediate that is used twice
-    (fetched bodies, unpacked members, parsed rows) is stored once."""
-    fetched = fetch_urls(spark, pages, archives, f"{landing}/_work/fetched")
+    (fetched bodies, unpacked members, parsed rows) is stored once, under
+    ``work`` or ``<landing>/_work``."""
+    work = work or f"{landing}/_work"
+    fetched = fetch_urls(spark, pages, archives, f"{work}/fetched")
     downloads = fetched.filter(F.col("http_status") == 200).select("archive_id", "http_status", "content")
-    members, unreadable = expand_archives(downloads, max_depth, f"{landing}/_work/members")
+    members, unreadable = expand_archives(downloads, max_depth, f"{work}/members")
     flat = flatten_members(members)
-    parsed = stored(spark, convert(flat), "parsed", f"{landing}/_work/parsed")
-    converted = write_converted(spark, parsed, f"{landing}/_work/converted")
+    parsed = stored(spark, convert(flat), "parsed", f"{work}/parsed")
+    converted = write_converted(spark, parsed, f"{work}/converted")
     landed = land_by_year(converted, converted_files(parsed), f"{landing}/rides", min_year)
     return {
         "fetched": fetched,

@@ -4,15 +4,19 @@ loads that survive restarts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from wheelhouse.functions.timeparse import loose_wall_clock
 from wheelhouse.operators.clean import CLEAN_RIDES_SQL, clean_rides
 from wheelhouse.operators.quality import reason_counts, validation_reason
 from wheelhouse.schemas import ANNUAL, CASUAL, RIDE_FACT_NAMES, STAGING_RIDES, TRIP_RECORDS
-from wheelhouse.sources.storage import land, stored
+from wheelhouse.sources.storage import land, publish, stored
+
+
+#: Ends the message of the error that a missing value of a required column raises.
+MISSING_KEY = "is required"
 
 
 class LoadError(RuntimeError):
@@ -79,29 +83,30 @@ def merge_by_trip_id(target: DataFrame, source: DataFrame) -> DataFrame:
     target rows stay repeated); source rows matching nothing, or with a NULL
     id, are inserted once.  The source must not repeat a non-NULL id.
     """
-    keys = source.filter(F.col("Trip_Id").isNotNull())
-    replaced = target.join(keys.select("Trip_Id"), "Trip_Id", "left_semi")
-    # Target rows with a NULL id match nothing; joining them would bring all of them to one task.
+    # Rows with a NULL id match nothing; in the join they would all meet in one task.
     known = F.col("Trip_Id").isNotNull()
-    kept = target.filter(known).join(keys.select("Trip_Id"), "Trip_Id", "left_anti").select(*target.columns)
-    kept = kept.unionByName(target.filter(~known))
-    swapped = replaced.select("Trip_Id").join(keys, "Trip_Id").select(*target.columns)
-    inserted = keys.join(target.select("Trip_Id"), "Trip_Id", "left_anti").unionByName(source.filter(F.col("Trip_Id").isNull()))
-    return kept.select(*target.columns).unionByName(swapped).unionByName(inserted.select(*target.columns))
+    newer = source.filter(known).select(F.col("Trip_Id"), F.struct(*target.columns).alias("newer"))
+    old = F.struct(*target.columns).alias("old")
+    merged = target.filter(known).select("Trip_Id", old).join(newer, "Trip_Id", "left").select(F.coalesce("newer", "old").alias("row")).select("row.*")
+    inserted = source.filter(known).join(target.select("Trip_Id"), "Trip_Id", "left_anti").unionByName(source.filter(~known))
+    return merged.unionByName(target.filter(~known)).unionByName(inserted.select(*target.columns))
+
 
+def merge_revisions(spark: SparkSession, rides: DataFrame, table: str, root: str, marker: str = "(revised)") -> DataFrame:
+    """Publish the first deliveries as the catalogue table ``table``, then merge
+    the revised deliveries into it.
 
-def merge_revisions(spark: SparkSession, rides: DataFrame, path: str, marker: str = "(revised)") -> DataFrame:
-    """Write the first deliveries as the fact table at ``path``, then merge
-    the revised deliveries into it and write the result in its place."""
+    Every version of the table is written to a folder of its own under
+    ``root``, and the table moves to it once it is complete: readers and a run
+    that stops part-way always find a whole version.
+    """
     revised = F.col("source_file").contains(marker)
-    target = stored(spark, rides.filter(~revised), "target", path)
     source = rides.filter(revised)
+    target = publish(spark, rides.filter(~revised), table, root)
     repeats = source.filter(F.col("Trip_Id").isNotNull()).groupBy("Trip_Id").count().filter(F.col("count") > 1).limit(1).count()
     if repeats:
         raise LoadError("revised deliveries repeat a trip id; the fact table is unchanged")
-    merged = stored(spark, merge_by_trip_id(target, source), "merged", f"{path}_merging")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(merged.schema).parquet(path)
+    return publish(spark, merge_by_trip_id(target, source), table, root)
 
 
 def staging_frame(trips: DataFrame) -> DataFrame:
@@ -115,28 +120,44 @@ def staging_frame(trips: DataFrame) -> DataFrame:
     for f in STAGING_RIDES.fields:
         c = F.col(by_lower[f.name.lower()]).cast(f.dataType)
         if not f.nullable:
-            c = F.coalesce(c, F.raise_error(F.lit(f"{f.name} is required")))
+            c = F.coalesce(c, F.raise_error(F.lit(f"{f.name} {MISSING_KEY}")))
         cols.append(c.alias(f.name))
     return trips.select(*cols)
 
 
-def staging_load(spark: SparkSession, trips: DataFrame, table: str, path: str) -> DataFrame:
-    """Create the staging table if absent and append ``trips`` to it, all or nothing.
+def staging_load(spark: SparkSession, trips: DataFrame, table: str, path: str) -> int:
+    """Create the staging table if absent, append ``trips`` to it, all or nothing, and return how many rows that were.
 
-    The input is checked before anything is written; a violation fails the
-    load and leaves the table as it was.  Returns loaded_rows and table_rows.
+    The rows are checked and counted while they are written.  A row without a
+    trip id stops the write, whose files appear only when it ends well, so a
+    failed load (``LoadError``) leaves the table as it was.
     """
     if not spark.catalog.tableExists(table):
         spark.catalog.createTable(table, path=path, source="parquet", schema=STAGING_RIDES)
-    rows = staging_frame(trips)
-    missing = trips.filter(F.col(next(c for c in trips.columns if c.lower() == "trip_id")).isNull()).limit(1).count()
-    if missing:
-        raise LoadError("input holds rows without Trip_Id; nothing was loaded")
-    loaded = trips.count()
-    rows.write.insertInto(table)
+    written = Observation()
+    try:
+        staging_frame(trips).observe(written, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
+    except PySparkException as problem:
+        if MISSING_KEY not in str(problem):
+            raise
+        raise LoadError("input holds rows without Trip_Id; nothing was loaded") from problem
     spark.catalog.refreshTable(table)
-    total = spark.table(table).count()
-    return spark.createDataFrame([(int(loaded), int(total))], "loaded_rows bigint, table_rows bigint")
+    return written.get["rows"]
+
+
+def staging_loads(spark: SparkSession, inputs: dict[str, DataFrame], table: str, path: str) -> DataFrame:
+    """Load every input in turn and report each: load, failed, loaded_rows and the table's rows after it.
+
+    A failed load does not keep the next from running.
+    """
+    report = []
+    for name, trips in inputs.items():
+        try:
+            loaded, failed = staging_load(spark, trips, table, path), False
+        except LoadError:
+            loaded, failed = 0, True
+        report.append((name, failed, loaded, spark.table(table).count()))
+    return spark.createDataFrame(report, "load string, failed boolean, loaded_rows bigint, table_rows bigint")
 
 
 def incremental_ingest(spark: SparkSession, inbox: str, table: str, ledger: str) -> DataFrame:
@@ -167,6 +188,12 @@ def incremental_ingest(spark: SparkSession, inbox: str, table: str, ledger: str)
     return spark.read.schema(schema).option("basePath", table).parquet(table)
 
 
+STAGING_LOAD_SQL = """WITH c AS (SELECT count(*) AS n, count(trip_id) AS k FROM trip_records)
+SELECT 'all' AS load, k < n AS failed, CASE WHEN k < n THEN 0 ELSE n END AS loaded_rows, CASE WHEN k < n THEN 0 ELSE n END AS table_rows FROM c
+UNION ALL
+SELECT 'with_id', false, k, CASE WHEN k < n THEN k ELSE n + k END FROM c
+"""
+
 # DuckDB statements of the partition counts and of the merged fact table.
 PARTITION_RIDES_FACT_SQL = f"WITH r AS ({CLEAN_RIDES_SQL}) SELECT Year, CAST(count(*) AS BIGINT) AS rows FROM r GROUP BY Year"
 

@@ -24,6 +24,29 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str, path: str | None =
     return spark.read.schema(df.schema).parquet(target)
 
 
+def publish(spark: SparkSession, df: DataFrame, table: str, root: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``root``, then make it the content of the catalogue table ``table``.
+
+    The table changes in one step, after the write is complete.  Earlier
+    versions stay where they are.  Returns the version written.
+    """
+    path = f"{root}/version-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
+    spark.catalog.refreshTable(table)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def scratch_database(spark: SparkSession, purpose: str) -> str:
+    """The name of a new database of the catalogue, for the tables of one run."""
+    name = f"{purpose}_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{run_folder(spark, purpose)}'")
+    return name
+
+
 def write_empty(rows: DataFrame, path: str, column: str, names: list[str], fmt: str = "parquet", **options: str) -> None:
     """Write a file with the columns of ``rows`` and no rows for each of ``names``, as the partition of that name.
 
