@@ -278,6 +278,22 @@ def test_fetch_file_urls(spark, tmp_folder):
         fetch(urls, on_error="raise").collect()
 
 
+def test_a_restarted_fetch_asks_only_for_what_is_missing(spark, tmp_folder):
+    from wheelhouse.sources import fetch
+
+    for name in ("a", "b"):
+        with open(f"{tmp_folder}/{name}", "w") as f:
+            f.write(f"made-up {name}")
+    urls = spark.createDataFrame([(f"file://{tmp_folder}/{n}",) for n in ("a", "b", "late", "a")] + [(None,)], "url string")
+    read = lambda: {r["name"]: r["content"] for r in fetch.fetch_missing(urls, f"{tmp_folder}/answers", rounds=2, pause=0, batch=2).collect()}
+    assert read() == {"a": b"made-up a", "b": b"made-up b", "late": None}
+    # What was fetched is gone now, and what was missing is there.
+    os.rename(f"{tmp_folder}/a", f"{tmp_folder}/late")
+    assert read() == {"a": b"made-up a", "b": b"made-up b", "late": b"made-up a"}
+    asked = spark.read.parquet(f"{tmp_folder}/answers").groupBy("name").count().collect()
+    assert dict(asked) == {"a": 1, "b": 1, "late": 3}
+
+
 def test_rides_from_addresses_to_landed_files(spark, tmp_folder):
     # A made-up catalogue page and archive.
     text = HEADER + "\n1,60,7000,01/05/2024 08:00,A,7001,01/05/2024 08:01,B,9,Casual Member\n"
@@ -285,7 +301,7 @@ def test_rides_from_addresses_to_landed_files(spark, tmp_folder):
         f.write(zipped([("trips 2024-01.csv", text.encode())]))
     html = "".join(f"<a class='resource-url-analytics' href='file://{tmp_folder}/{n}.zip'>" for n in ("rides", "gone"))
     pages = spark.createDataFrame([(1, html)], "page_id long, html string")
-    out = ingest.ingest_rides(spark, pages, ingest.download_archives(spark, pages), f"{tmp_folder}/landing")
+    out = ingest.ingest_rides(spark, pages, ingest.download_archives(spark, pages, pause=0), f"{tmp_folder}/landing")
     (landed,) = out["landed"].collect()
     assert (landed["destination"], landed["rows"]) == ("rides/2024/trips 2024-01.parquet", 1)
     assert spark.read.parquet(f"{tmp_folder}/landing/{landed['destination']}").count() == 1

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelhouse.functions import file_year, wall_clock, year_month_in_name
-from wheelhouse.operators.clean import CLEAN_RIDES_SQL
 
 # Validation reasons, in the order they are tested.
 REASONS = ("null_trip_id", "bad_start_time", "bad_end_time", "end_before_start", "bad_duration")

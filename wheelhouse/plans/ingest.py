@@ -20,7 +20,8 @@ from wheelhouse.operators.members import flatten_members
 from wheelhouse.schemas import CONVERTED_RIDES
 from wheelhouse.sources.archives import expand_archives
 from wheelhouse.sources.climate import read_climate_file
-from wheelhouse.sources.fetch import fetch
+from wheelhouse.session import run_folder
+from wheelhouse.sources.fetch import fetch, fetch_missing
 from wheelhouse.sources.ride_csv import parse_ride_csvs, salvage_ride_csvs
 from wheelhouse.sources.storage import land, land_files, stored, write_empty
 from wheelhouse.sources.tables import file_name, weather_from_headers, weather_to_headers
@@ -32,10 +33,14 @@ CLIMATE_HOST = "https://climate.example.test"
 CLIMATE_QUERY = "/climate_data/bulk_data_e.html?format=csv&stationID={station}&Year={year}&Month=10&Day=14&timeframe=2&submit=%20Download+Data"
 
 
+def latest_keys(answers: DataFrame, number: str) -> DataFrame:
+    """url and ``number`` of the latest answer of every URL, ties to the larger number."""
+    return answers.groupBy("url").agg(F.max(F.struct("fetched_at", number)).alias("k")).select("url", F.col(f"k.{number}").alias(number))
+
+
 def latest_answers(answers: DataFrame, number: str) -> DataFrame:
     """The latest answer of every URL, ties to the larger ``number``."""
-    latest = answers.groupBy("url").agg(F.max(F.struct("fetched_at", number)).alias("k")).select(F.col(f"k.{number}").alias(number))
-    return answers.join(latest, number, "left_semi")
+    return answers.join(latest_keys(answers, number).select(number), number, "left_semi")
 
 
 def catalogue_pages(answers: DataFrame, address: str = CATALOGUE_ADDRESS) -> DataFrame:
@@ -54,7 +59,11 @@ def responses(links: DataFrame, archives: DataFrame) -> DataFrame:
     URL without any response gives ``not fetched``.
     """
     urls = links.select(F.col("href").alias("url")).distinct()
-    got = urls.join(latest_answers(archives, "archive_id"), "url", "left")
+    # Links are matched to answers by their keys; then the bodies are joined once.
+    keys = urls.join(latest_keys(archives, "archive_id"), "url", "left")
+    answers = archives.select("archive_id", "http_status", "content", "error")
+    got = answers.join(keys.where("archive_id IS NOT NULL"), "archive_id")
+    got = got.unionByName(keys.where("archive_id IS NULL"), allowMissingColumns=True)
     status = F.col("http_status")
     return got.select(
         "url",
@@ -264,12 +273,15 @@ def read_landed_weather(spark: SparkSession, path: str, schema: T.StructType) ->
     return weather_from_headers(lines.select("*", file_name().alias("source_file")))
 
 
-def download_archives(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """Fetch every link of ``pages`` once over the network and store the
-    answers as the table of responses that ``ingest_rides`` takes."""
+def download_archives(spark: SparkSession, pages: DataFrame, store: str | None = None, **options) -> DataFrame:
+    """Fetch the links of ``pages`` over the network and return the answers as
+    the table of responses that ``ingest_rides`` takes.
+
+    Answers are kept at ``store``.  A run given the same place again asks only
+    for links without a final answer.  ``options`` go to ``fetch_missing``.
+    """
     links = extract_links(pages).select(F.col("href").alias("url"))
-    answers = fetch(links, on_error="record").withColumn("fetched_at", F.current_timestamp())
-    return stored(spark, answers.withColumn("archive_id", F.xxhash64("url")), "downloads")
+    return fetch_missing(links, store or run_folder(spark, "downloads"), **options).withColumn("archive_id", F.xxhash64("url"))
 
 
 def land_downloads(downloads: DataFrame, landing: str) -> None:
