@@ -15,8 +15,6 @@ from wheelhouse.sources.tables import read_table
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 #: Roles that set the scene but don't speak.
 SCENE = ("system",)
-#: A longer dialogue is rendered in parts of this many turn numbers.
-PART_TURNS = 256
 UNNAMED = "unnamed"
 
 
@@ -27,23 +25,33 @@ def head(speaker: Column, assistant: Column) -> Column:
     return F.concat(F.lit(BEGIN), role, F.lit("\n"))
 
 
-def rotate(turns: DataFrame) -> DataFrame:
-    """One row per part of a conversation and speaker of the conversation: conv_id, part, assistant, n_turns, text, spans.
+def harmless(text: Column) -> Column:
+    """``text`` with every turn mark broken by a space, so that it can neither open nor close a turn."""
+    return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
+
+
+def rotate(turns: DataFrame, part_turns: int | None = None) -> DataFrame:
+    """One row per conversation and speaker: conv_id, part, assistant, n_turns, text, spans.
 
     ``spans`` are the character ranges of ``text`` (end exclusive) that the
-    loss counts: the assistant's words and the mark that ends its turn; a part in
-    which the assistant is silent has none.  Turns stand in order of turn, role
-    and text; turns without a number form a part of their own, with a null
+    loss counts: the assistant's words and the mark that ends its turn.  Turns
+    stand in order of turn, role and text, those without a number last.  A null
+    role speaks as UNNAMED, a null text is empty, and repeated rows are repeated
+    turns.  Neither a text nor a speaker's name can hold a turn mark, and a name
+    stays on its line.  Other columns are ignored.
+
+    A dialogue is one text, and ``part`` is 0.  For dialogues too long for a
+    model, ``part_turns`` gives a row per so many turn numbers instead.  Then
+    every speaker sees every part, and one in which the assistant is silent has
+    no spans; turns without a number form a part of their own, with a null
     ``part``.  The scene set in earlier parts is repeated at the head of each
-    part, as is a scene without a number, and the part without numbers opens with
-    every scene; ``n_turns`` leaves these repeats out.  A null role speaks as UNNAMED, a null text is
-    empty, and repeated rows are repeated turns.  Turn marks inside a text are
-    broken by a space, so no text can open or close a turn.  Other columns are
-    ignored.
+    part, as is a scene without a number, and the part without numbers opens
+    with every scene; ``n_turns`` leaves these repeats out.
     """
-    content = F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_"))
-    turn = F.struct("turn", F.coalesce("role", F.lit(UNNAMED)).alias("speaker"), content.alias("content"))
-    part = lambda number: F.floor(number / PART_TURNS)
+    name = F.regexp_replace(harmless(F.coalesce("role", F.lit(UNNAMED))), r"\R", " ")
+    content = harmless(F.coalesce("text", F.lit("")))
+    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", name.alias("speaker"), content.alias("content"))
+    part = lambda number: F.floor(number / part_turns) if part_turns else F.lit(0).cast("long")
     place = F.struct("conv_id", part(F.col("turn")).alias("part"))
     said = turns.select(place.alias("place"), turn.alias("said"))
     parts = said.groupBy("place").agg(F.sort_array(F.collect_list("said")).alias("said"))

@@ -20,30 +20,37 @@ from wheelhouse.sources.tables import read_table
 
 #: Together these meet every 13 words of which any two are substituted.
 MASKS = ("11101011", "110100111")
-#: Together these meet every shorter item, down to SHORTEST words, of which AGREEMENT holds.
+#: Together these meet every shorter item, down to PHRASE words, of which AGREEMENT holds.
 SHORT_MASKS = ("111011", "1101011", "1110011")
+#: This meets items of fewer words than PHRASE, which count only word for word.
+PHRASE_MASKS = ("11111",)
+PHRASE = 8
 #: A leak is a stretch of this many words (or a whole shorter item) ...
 STRETCH = 13
 #: ... of which this share agrees.
 AGREEMENT = 0.8
-#: Items with fewer words are phrases that any text may hold, and are not searched for.
-SHORTEST = 8
+#: Items with fewer words are turns of phrase that any text may hold, and are not searched for.
+SHORTEST = 5
 #: Benchmark words searched for in one pass over the documents.
 BLOCK_WORDS = 500_000
 FILTER_BITS = 22
 
 
+def masks(length: int) -> tuple[str, ...]:
+    """The masks by which an item of so many words is found."""
+    return MASKS if length >= STRETCH else SHORT_MASKS if length >= PHRASE else PHRASE_MASKS
+
+
 class Seeds:
     """Seed hashes of a block of benchmark items, and the items' words."""
 
     def __init__(self, items: list[tuple[int | None, np.ndarray]]):
         self.items = items
         self.tables = []
-        short = [len(words) < STRETCH for _, words in items]
-        for mask in (MASKS if not all(short) else ()) + (SHORT_MASKS if any(short) else ()):
+        used = [masks(len(words)) for _, words in items]
+        for mask in sorted({mask for own in used for mask in own}):
             offsets = tuple(i for i, c in enumerate(mask) if c == "1")
-            meant = mask in SHORT_MASKS
-            found = [sequences(words if s == meant else words[:0], offsets) for s, (_, words) in zip(short, items)]
+            found = [sequences(words if mask in own else words[:0], offsets) for own, (_, words) in zip(used, items)]
             hashes = np.concatenate([np.empty(0, np.uint64), *found])
             owner = np.repeat(np.arange(len(items)), [len(f) for f in found])
             place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(f)) for f in found)])
@@ -81,7 +88,7 @@ def agrees(item: np.ndarray, words: np.ndarray, shift: int) -> bool:
     same[low + 1 : high + 1] = item[low:high] == words[low + shift : high + shift]
     total = np.cumsum(same)
     size = min(STRETCH, len(item))
-    return int((total[size:] - total[:-size]).max()) >= AGREEMENT * size
+    return int((total[size:] - total[:-size]).max()) >= (AGREEMENT if size >= PHRASE else 1) * size
 
 
 def blocks(benchmark: DataFrame) -> Iterator[Seeds]:
