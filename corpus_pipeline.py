@@ -35,8 +35,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the shard and the slot they are written to."""
-    return sharding.assign(docs).select("doc.*", "shard", "slot")
+    """Documents with the shard and the slot they are written to, in place of any such columns they had."""
+    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return sharding.assign(docs.select(*kept)).select("doc.*", "shard", "slot")
 
 
 STAGES = [
