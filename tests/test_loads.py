@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wheelhouse.operators import clean, quality
-from wheelhouse.plans import loads, transform
+from wheelhouse.plans import loads, restatements, transform
 from wheelhouse.schemas import TRIP_RECORDS
 from wheelhouse.sources.storage import publish
 from wheelhouse.streaming import trips as streams
@@ -94,6 +94,14 @@ def test_a_stopped_write_leaves_the_old_table_whole(spark, tmp_folder):
     assert publish(spark, spark.range(7), "numbers", tmp_folder).count() == spark.table("numbers").count() == 7
 
 
+def test_a_delivery_added_twice_counts_once_and_leaves_other_days(spark, tmp_folder):
+    rows = [trip(1), trip(2, "01/06/2024 08:00"), trip(3, source="f 2024-02.parquet", duration=120), trip(None, source="f 2024-03.parquet")]
+    first = restatements.keep_report(spark, trips_df(spark, rows), tmp_folder)
+    report = sorted(tuple(r)[1:] for r in first.collect())
+    assert report == [(60.0, 1, 0, 1, "2024-01", "2024-01", 1, 1), (80.0, 2, 0, 2, "2024-01", "2024-03", 3, 1)]
+    assert sorted(tuple(r)[1:] for r in restatements.keep_report(spark, trips_df(spark, rows), tmp_folder).collect()) == report
+
+
 def test_revision_changes(spark):
     rows = [trip(1), trip(1, user=None), trip(2, user=None), trip(3), trip(None)]
     name = "f (revised).parquet"

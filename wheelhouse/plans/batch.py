@@ -15,7 +15,7 @@ from wheelhouse.operators import weather as weather_ops
 from wheelhouse.operators import files as files_ops
 from wheelhouse.operators import links as links_ops
 from wheelhouse.operators import members as members_ops
-from wheelhouse.plans import ingest, loads, workflow
+from wheelhouse.plans import ingest, loads, restatements, workflow
 from wheelhouse.session import run_folder, shared_root
 from wheelhouse.sources import archives
 from wheelhouse.sources.storage import scratch_database, stored
@@ -335,6 +335,10 @@ def merge_rides_fact(spark: SparkSession, folder: str) -> DataFrame:
     return loads.merge_revisions(spark, rides_fact(spark, folder), table, run_folder(spark, "warehouse"))
 
 
+def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.keep_report(spark, trips(spark, folder), run_folder(spark, "warehouse"))
+
+
 def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.revision_changes(trips(spark, folder))
 

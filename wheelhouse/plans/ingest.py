@@ -23,7 +23,7 @@ from wheelhouse.sources.climate import read_climate_file
 from wheelhouse.session import run_folder
 from wheelhouse.sources.fetch import fetch, fetch_missing
 from wheelhouse.sources.ride_csv import parse_ride_csvs, salvage_ride_csvs
-from wheelhouse.sources.storage import land, land_files, stored, write_empty
+from wheelhouse.sources.storage import LARGE_VALUES, land, land_files, stored, write_empty
 from wheelhouse.sources.tables import file_name, weather_from_headers, weather_to_headers
 
 DEFAULT_MIN_YEAR = 2024
@@ -80,7 +80,7 @@ def responses(links: DataFrame, archives: DataFrame) -> DataFrame:
 
 def fetch_urls(spark: SparkSession, pages: DataFrame, archives: DataFrame, path: str | None = None) -> DataFrame:
     """Fetch every extracted link once and store the bodies before any use."""
-    return stored(spark, responses(extract_links(pages), archives), "fetched", path)
+    return stored(spark, responses(extract_links(pages), archives), "fetched", path, **LARGE_VALUES)
 
 
 def ride_csvs(members: DataFrame) -> DataFrame:

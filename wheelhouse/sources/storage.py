@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wheelhouse.session import run_folder
 
 
-def stored(spark: SparkSession, df: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
+#: Parquet looks at the size of what it holds after this many rows; by default after 100, which file bodies overrun.
+LARGE_VALUES = {"parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1"}
+
+
+def stored(spark: SparkSession, df: DataFrame, purpose: str, path: str | None = None, **options: str) -> DataFrame:
     """Write ``df`` once as Parquet and return it read back.
 
     Used where a result is expensive or must not be recomputed (fetched
@@ -20,7 +24,7 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str, path: str | None =
     the fetch or the unpacking.
     """
     target = path or run_folder(spark, purpose)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").options(**options).parquet(target)
     return spark.read.schema(df.schema).parquet(target)
 
 

@@ -95,16 +95,6 @@ def weather_from_headers(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in back.items() if k in df.columns})
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    mode: str = "errorifexists",
-    fmt: str = "parquet",
-    options: dict | None = None,
-    partition_by: list[str] | None = None,
-) -> None:
-    """Write a warehouse table.  The default mode fails when the table exists."""
-    w = df.write.format(fmt).mode(mode).options(**(options or {}))
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(path)
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
