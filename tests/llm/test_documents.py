@@ -101,14 +101,48 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, odd_rows):
     for s, n in sizes.items():
         assert sorted(r["slot"] for r in out if r[2] == s) == list(range(n))
 
+    apart = Counter(text for text, _ in {(r["text"], r["shard"]) for r in out})
+    assert [text for text, n in apart.items() if n > 1] == ["the same"]
+
+    cohorts = (
+        table(spark, rows).select(F.xxhash64("text").alias("link"), F.pmod(F.xxhash64("doc_id"), F.lit(7)).cast("int").alias("origin"))
+        .groupBy("link", "origin").agg(F.count("*").alias("rows"))
+    )
+
     def split_groups(rounds):
-        placed = sharding.assign(table(spark, rows), 7, rounds).groupBy("doc.text").agg(F.countDistinct("shard").alias("n"))
+        placed = sharding.propagate(cohorts, [429] * 7, rounds).groupBy("link").agg(F.countDistinct("home").alias("n"))
         return placed.where("n > 1").count()
 
     assert 5 * split_groups(sharding.ROUNDS) < split_groups(0)
     assert sharding.assign(table(spark, odd_rows)).count() == len(odd_rows)
 
 
+def test_no_group_that_fits_is_split(spark):
+    """Groups of three fill every shard to the last place, so none may lose a member."""
+    rows = [(i, f"text {i % 2000}", "en", "a") for i in range(6000)]
+    placed = sharding.assign(table(spark, rows)).groupBy("doc.text").agg(F.countDistinct("shard").alias("n"), F.count("*").alias("rows"))
+    assert placed.agg(F.max("n"), F.sum("rows")).first() == (1, 6000)
+
+
+def test_groups_pack_into_rooms():
+    """Every group is placed once at most, no room is exceeded, and what is left out fits nowhere."""
+    rng = random.Random(3)
+    for _ in range(300):
+        full = [rng.randint(0, 30) for _ in range(5)]
+        groups = [(home, size, rng.randint(1, 4)) for home in range(5) for size in rng.sample(range(1, 9), 3)]
+        room = list(full)
+        places = sharding.pack(groups, room)
+        used = Counter()
+        for home, size, n in groups:
+            found = places.get((home, size), [])
+            assert sum(k for _, k in found) <= n
+            assert sum(k for _, k in found) == n or max(room) < size
+            used.update({shard: 0 for shard, _ in found})
+            for shard, k in found:
+                used[shard] += k * size
+        assert all(used[s] + room[s] == full[s] for s in range(5))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 400)] + [(5, i) for i in range(6, 60)] + [(70, 70)]
     got = dict(components(spark.createDataFrame(links, "node long, other long")).collect())

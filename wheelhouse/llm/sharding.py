@@ -2,12 +2,16 @@
 
 Documents with equal texts are linked.  They start on shards drawn by hash;
 then, round by round, linked documents move to the shard where most of their
-neighbours are, as far as its capacity allows.  Unlinked documents fill the
-shards up, so that row counts differ by one at most.
+neighbours are, as far as its capacity allows.  At the end every group of
+linked documents settles whole, on that shard if it has room and on another one
+if not.  Unlinked documents fill the shards up, so that row counts differ by
+one at most.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +79,79 @@ def propagate(cohorts: DataFrame, capacity: list[int], rounds: int = ROUNDS) ->
     return state
 
 
+def pack(groups: list[tuple[int, int, int]], room: list[int]) -> dict[tuple[int, int], list[tuple[int, int]]]:
+    """Shards for whole groups, given as (home, size, number of such groups).
+
+    Larger groups choose first.  Groups stay at home as far as there is room;
+    the others go to the fullest shard that still takes them.  Gives (shard,
+    number of groups) pairs for every (home, size), and takes the places off
+    ``room``.  Groups that no shard takes whole are left out.
+    """
+    by_size, places = defaultdict(list), defaultdict(list)
+    for home, size, n in groups:
+        by_size[size].append((home, n))
+
+    def settle(home: int, size: int, n: int, shard: int) -> int:
+        fit = min(n, room[shard] // size)
+        if fit:
+            room[shard] -= fit * size
+            places[home, size].append((shard, fit))
+        return n - fit
+
+    for size in sorted(by_size, reverse=True):
+        away = [(home, settle(home, size, n, home)) for home, n in sorted(by_size[size])]
+        for home, n in away:
+            for shard in sorted(range(len(room)), key=room.__getitem__) if n else ():
+                n = settle(home, size, n, shard)
+    return dict(places)
+
+
+def settle_whole(cohorts: DataFrame, capacity: list[int]) -> DataFrame:
+    """(link, origin, shard) of the cohorts whose group fits on one shard, and of most others.
+
+    A group belongs to the shard where most of its rows are.  The driver sees
+    how many groups of each size belong to each shard, never the groups: there
+    are fewer sizes than the square root of twice the number of rows.  Groups
+    above a shard's capacity, of which there are fewer than shards, are placed
+    cohort by cohort, so that they fill few shards; their last cohort is left
+    to fill gaps that smaller groups leave.
+    """
+    spark = cohorts.sparkSession
+    votes = cohorts.groupBy("link", "home").agg(F.sum("rows").alias("votes"))
+    groups = votes.groupBy("link").agg(
+        F.sum("votes").alias("size"), F.max_by("home", F.struct("votes", F.xxhash64("link", "home"))).alias("home")
+    )
+    groups = stored(spark, groups, "shard-groups")
+    room, fits = list(capacity), F.col("size") <= max(capacity)
+    large = cohorts.join(groups.where(~fits).select("link"), "link").select("link", "origin", "rows").collect()
+    spread, last = [], {link: origin for link, origin, _ in sorted(large)}
+    for link, origin, rows in sorted(large):
+        if origin == last[link]:
+            continue
+        # The shard that the group already shares comes first, then the emptiest one.
+        used = {shard for other, _, shard in spread if other == link}
+        shard = min(range(len(room)), key=lambda s: (room[s] < rows, s not in used, -room[s]))
+        if room[shard] >= rows:
+            room[shard] -= rows
+            spread.append((link, origin, shard))
+
+    whole = groups.where(fits).withColumn("kind", F.struct("home", "size"))
+    whole = ranks.bucketed(whole, "link", ranks.buckets_for(sum(capacity)))
+    counts = stored(spark, whole.groupBy("kind", ranks.BUCKET).agg(F.count("*").alias("rows")), "shard-kinds")
+    places = pack(counts.groupBy("kind.home", "kind.size").agg(F.sum("rows")).collect(), room)
+    ends = [
+        ((home, size), [sum(n for _, n in found[: i + 1]) for i in range(len(found))], [shard for shard, _ in found])
+        for (home, size), found in places.items()
+    ]
+    ends = spark.createDataFrame(ends, "kind struct<home: int, size: long>, ends array<long>, shards array<int>")
+    ranked = ranks.positions(whole, ranks.bucket_starts(counts, "kind", []).drop("rows"), ["kind", ranks.BUCKET], "link")
+    shard = F.get("shards", F.size(F.filter("ends", lambda end: end <= F.col(ranks.POSITION))))
+    settled = ranked.join(ends, "kind").select("link", shard.alias("shard")).where("shard IS NOT NULL")
+    return cohorts.join(settled, "link").select("link", "origin", "shard").union(
+        spark.createDataFrame(spread, "link long, origin int, shard int")
+    )
+
+
 def assign(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
     """One row per document: ``doc`` (its columns), shard and slot.
 
@@ -89,11 +166,10 @@ def assign(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataF
     total = cohorts.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     capacity = [total // shards + (s < total % shards) for s in range(shards)]
     linked = cohorts.groupBy("link").agg(F.sum("rows").alias("n")).where("n > 1").select("link")
-    homes = propagate(cohorts.join(linked, "link"), capacity, rounds).select("link", "origin", "home")
+    homes = settle_whole(propagate(cohorts.join(linked, "link"), capacity, rounds), capacity)
 
-    # Unlinked rows, and those beyond a shard's capacity, go where places are left.
-    free = F.lit(-1)
-    settled = rows.join(homes, ["link", "origin"], "left").withColumn("home", F.coalesce("home", free))
+    # All other rows go where places are left.
+    settled = rows.join(homes.withColumnRenamed("shard", "home"), ["link", "origin"], "left").fillna(-1, "home")
     settled = ranks.bucketed(settled, "mark", ranks.buckets_for(total))
     counts = settled.groupBy("home", ranks.BUCKET).agg(F.count("*").alias("rows"))
     counts = stored(docs.sparkSession, counts, "shard-counts")
@@ -101,22 +177,15 @@ def assign(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataF
     placed = ranks.positions(settled, starts, ["home", ranks.BUCKET], "mark")
 
     load = by_shard(counts.where("home >= 0"), "home", shards)
-    kept = [min(n, c) for n, c in zip(load, capacity)]
-    spilt, ends = [0], [0]
-    for n, k, c in zip(load, kept, capacity):
-        spilt.append(spilt[-1] + n - k)
-        ends.append(ends[-1] + c - k)
+    ends = [0]
+    for n, c in zip(load, capacity):
+        ends.append(ends[-1] + c - n)
     numbers = lambda values: F.array(*[F.lit(v).cast("long") for v in values])
-    home, position = F.col("home"), F.col("position")
-    at_home = (home >= 0) & (position < F.get(numbers(kept), home))
-    queue = F.when(home >= 0, position - F.get(numbers(kept), home) + F.get(numbers(spilt), home)).otherwise(
-        position + spilt[-1]
-    )
-    placed = placed.withColumn("queue", F.when(~at_home, queue))
-    other = F.size(F.filter(numbers(ends[1:]), lambda end: end <= F.col("queue")))
-    placed = placed.withColumn("shard", F.when(at_home, home).otherwise(other))
-    slot = F.when(at_home, position).otherwise(
-        F.col("queue") - F.get(numbers(ends), F.col("shard")) + F.get(numbers(kept), F.col("shard"))
+    home, position = F.col("home"), F.col(ranks.POSITION)
+    other = F.size(F.filter(numbers(ends[1:]), lambda end: end <= position))
+    placed = placed.withColumn("shard", F.when(home >= 0, home).otherwise(other))
+    slot = F.when(home >= 0, position).otherwise(
+        position - F.get(numbers(ends), F.col("shard")) + F.get(numbers(load), F.col("shard"))
     )
     return placed.select("doc", "shard", slot.alias("slot"))
 
