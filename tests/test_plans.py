@@ -35,3 +35,17 @@ def test_net_flow_single_shuffle(spark, sf001):
     text = plan(batch.station_daily_net_flow(spark, sf001))
     assert len(re.findall(r"Exchange hashpartitioning", text)) == 1
     assert "SortMergeJoin" not in text
+
+
+def test_bike_pairs_shuffle_trips_once(spark, sf001):
+    """The last trips of each day come from the shuffle that orders the trips."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ["bike_relocations", "bike_idle_gaps"]:
+            df = getattr(batch, name)(spark, sf001)
+            df.collect()
+            final = plan(df).split("== Initial Plan ==")[0]
+            assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final, name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -16,23 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheelhouse.session import shared_root
+from wheelhouse.sources.storage import stored
 
 CHECKPOINT_EVERY = 5
 
 
-def station_nodes(rides: DataFrame) -> DataFrame:
-    starts = rides.select(F.col("Start_Station_Id").alias("station_id"))
-    ends = rides.filter(F.col("End_Station_Id").isNotNull()).select(F.col("End_Station_Id").alias("station_id"))
-    return starts.unionByName(ends).filter(F.col("station_id").isNotNull()).distinct()
+def station_pairs(rides: DataFrame) -> DataFrame:
+    """Number of trips ``w`` from each start station ``src`` to each end station ``dst``, unknown ones (NULL) included.
+
+    Written once, so that stations and edges both come from one pass over the trips.
+    """
+    pairs = rides.groupBy(F.col("Start_Station_Id").alias("src"), F.col("End_Station_Id").alias("dst"))
+    return stored(rides.sparkSession, pairs.agg(F.count(F.lit(1)).cast("double").alias("w")), "station-pairs")
+
+
+def station_nodes(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("src", "dst")).alias("station_id")).filter(F.col("station_id").isNotNull()).distinct()
 
 
-def trip_edges(rides: DataFrame) -> DataFrame:
+def trip_edges(pairs: DataFrame) -> DataFrame:
     """Weighted directed edges: trips from start station to end station."""
-    return (
-        rides.filter(F.col("Start_Station_Id").isNotNull() & F.col("End_Station_Id").isNotNull())
-        .groupBy(F.col("Start_Station_Id").alias("src"), F.col("End_Station_Id").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("w"))
-    )
+    return pairs.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
 def _cut(spark: SparkSession, df: DataFrame, step: int) -> DataFrame:
@@ -49,8 +53,9 @@ def station_components(rides: DataFrame) -> DataFrame:
     label among neighbours until no label changes.
     """
     spark = rides.sparkSession
-    nodes = station_nodes(rides)
-    e = trip_edges(rides).filter(F.col("src") != F.col("dst")).select("src", "dst")
+    pairs = station_pairs(rides)
+    nodes = station_nodes(pairs)
+    e = trip_edges(pairs).filter(F.col("src") != F.col("dst")).select("src", "dst")
     edges = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().cache()
     labels = nodes.select("station_id", F.col("station_id").alias("component")).cache()
     for step in itertools.count(1):
@@ -79,9 +84,10 @@ def station_pagerank(rides: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     error if ``max_steps`` don't reach it.
     """
     spark = rides.sparkSession
-    nodes = station_nodes(rides).cache()
+    pairs = station_pairs(rides)
+    nodes = station_nodes(pairs).cache()
     n = nodes.count()
-    edges = trip_edges(rides)
+    edges = trip_edges(pairs)
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     norm = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).cache()
     has_out = out.select(F.col("src").alias("station_id"), F.lit(True).alias("has_out"))

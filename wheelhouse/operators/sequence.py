@@ -7,15 +7,13 @@ column that rises with the order, such as the day of the timestamp), work
 inside each (key, chunk) partition, and stitch the chunk boundaries through a
 per-chunk summary holding one row per chunk.
 
-The summary is a partial aggregate (``max`` of a struct of the sort keys),
-so the input is scanned by one window and one cheap aggregate, and the big
-side is never shuffled twice: the join back runs on the (key, chunk)
-partitioning the window already produced.
-
-Order keys are ascending with NULLs first, which is also how Spark orders
-struct fields, so the window's last row and the summary's ``max`` agree.  A
-caller that wants NULLs last passes ``c.isNull()`` before ``c``.  All
-columns are added as final tie-breakers, so only fully identical rows tie.
+For previous rows, the summary holds the last row of every chunk, taken from
+the same sorted partitions, so the input is scanned and shuffled once: the
+join back runs on the partitioning the window already produced.
+
+Order keys are ascending with NULLs first.  A caller that wants NULLs last
+passes ``c.isNull()`` before ``c``.  All columns are added as final
+tie-breakers, so only fully identical rows tie.
 """
 
 from __future__ import annotations
@@ -34,12 +32,6 @@ def _match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     return cond
 
 
-def _sort_struct(df: DataFrame, order: Sequence[Column]) -> Column:
-    """The order as one struct (for ``max``): the keys, then the whole row."""
-    keys = [o.alias(f"_k{i}") for i, o in enumerate(order)]
-    return F.struct(*keys, F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
-
-
 def _with_sort_keys(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, list[str]]:
     """``df`` with the order keys and the whole row as columns, and their
     names in sort order.  Sorting on separate keys lets Spark compare a
@@ -65,27 +57,20 @@ def with_previous(
     ``distinct_rows=True`` first drops exact repeats, inside the same
     partitioning, so no separate shuffle is needed for them.
     """
-    key = list(key)
-    sort_key = _sort_struct(df, order)
-    ranked, names = _with_sort_keys(df, order)
-    w = Window.partitionBy(*key, chunk).orderBy(*names)
+    keyed, names = _with_sort_keys(df, order)
+    part = F.struct(*[F.col(c).alias(f"_p{i}") for i, c in enumerate([*key, chunk])])
+    # Sorting on the hash first lets Spark compare a cheap prefix; the struct tells apart keys of equal hash.
+    keyed = keyed.select(F.xxhash64(*key, chunk).alias("_hash"), part.alias("_part"), *names)
+    w = Window.partitionBy("_hash", "_part").orderBy(*names)
+    ranked = keyed.select("_hash", "_part", "_row", F.lag("_row").over(w).alias("_prev"), F.lead("_row").over(w).isNull().alias("_last"))
+
+    by_chunk = Window.partitionBy(*[f"_part._p{i}" for i in range(len(key))]).orderBy(f"_part._p{len(key)}")
+    before = ranked.filter("_last").select("_hash", "_part", F.lag("_row").over(by_chunk).alias("_before"))
     if distinct_rows:
-        fresh = F.coalesce(F.lag("_row").over(w) != F.col("_row"), F.lit(True))
-        ranked = ranked.withColumn("_fresh", fresh).filter("_fresh").drop("_fresh")
-    ranked = ranked.withColumn("_first", F.row_number().over(w) == 1)
-    for c in carry:
-        ranked = ranked.withColumn(prefix + c, F.lag(c).over(w))
-
-    by_chunk = Window.partitionBy(*key).orderBy(chunk)
-    last = df.groupBy(*key, chunk).agg(F.max(sort_key).alias("_last"))
-    before = last.select(*key, chunk, F.lag("_last").over(by_chunk).alias("_before"))
-
-    joined = ranked.join(before, _match(ranked, before, [*key, chunk]), "left")
-    out = [ranked[c] for c in df.columns]
-    for c in carry:
-        out.append(F.when(ranked["_first"], before["_before._row"][c]).otherwise(ranked[prefix + c]).alias(prefix + c))
-    out.append(F.when(ranked["_first"], before["_before"].isNotNull()).otherwise(F.lit(True)).alias("has_prev"))
-    return joined.select(*out)
+        ranked = ranked.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("_row")))
+    joined = ranked.join(before, ["_hash", "_part"], "left").withColumn("_prev", F.coalesce("_prev", "_before"))
+    carried = [F.col("_prev")[c].alias(prefix + c) for c in carry]
+    return joined.select("_row.*", *carried, F.col("_prev").isNotNull().alias("has_prev"))
 
 
 def running_total(
