@@ -322,6 +322,22 @@ def test_numbers_side_by_side_are_found():
     assert (9, 2, len(text)) in set(personal_data.proposals(text))
 
 
+def test_personal_data_in_spellings_not_trained_on():
+    """All names and numbers are made up for this test; none of the texts is among the examples learnt from."""
+    judge = personal_data.train([prose(i, 40) for i in range(150)])
+    found = lambda text: [text[a:b] for a, _, b in sorted(judge.accepted(text, []))]
+    for before, span in (
+        ("", "020 7946 0958"), ("my number is ", "555 123 4567"), ("Tel: ", "06 12 34 56 78"), ("phone ", "5551234567"),
+        ("", "anna at example dot com"), ("mobile: ", "0412 345 678"), ("", "bob_7 (at) corp.example (dot) org"),
+    ):
+        assert found(f"{before}{span} and so on") == [span]
+    for text in (
+        "order number 1234567890", "isbn 978 0 306 40615 7", "between 2019 2020 and 2021", "noon on 12.05.2023 10:30",
+        "a total of 1200 300 400 items", "look at the dot on the map", "version 10.2.33.4567", "population 12345678",
+    ):
+        assert found(text) == []
+
+
 def test_chat_views(spark):
     """A made-up talk of three, with a forged turn mark."""
     said = [

@@ -33,6 +33,7 @@ DIGIT = re.compile(r"[0-9]")
 
 #: Spans worth a second look: addresses spelt out, and numbers in groups.
 SPELT = re.compile(r"[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64}(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z][\w-]{1,62}){1,4}", re.ASCII)
+SPOKEN = re.compile(r"\b[\w.+-]{1,64} at [\w-]{1,64}(?: dot [A-Za-z][\w-]{1,62}){1,4}", re.ASCII)
 GROUP = re.compile(r"[0-9]{1,19}+")
 JOINT = re.compile(r"[\x20().-]{1,2}")
 #: What follows a span that ends inside a number.
@@ -40,11 +41,15 @@ CUT = re.compile(r"[.-][0-9]")
 CUES = {
     "email": re.compile(r"(?i)e-?mail|contact|write|reach"),
     "card": re.compile(r"(?i)card|visa|account|payment"),
-    "phone": re.compile(r"(?i)phone|tel|call|mobile|fax|cell"),
+    "phone": re.compile(r"(?i)phone|\btel|\bcall|mobile|\bfax|\bcell|\bring\b|my number|whatsapp"),
 }
+#: Words before numbers of other kinds.
+OTHER = re.compile(r"(?i)order|invoice|serial|version|part|ticket|isbn|item|page|\bid\b|\bref|total|code")
+#: Common ends of spelt-out addresses.
+DOMAIN_END = re.compile(r"\b(?:com|org|net|edu|gov|info|io|ca|uk|de|fr|es|it|nl)$")
 #: Characters before a span that count as its surroundings.
 BEFORE = 24
-SAMPLE = 300
+SAMPLE = 150
 #: Spans judged at a time.
 RATED = 10_000
 PRECISION = 0.99
@@ -113,6 +118,8 @@ def proposals(text: str) -> Iterator[Span]:
     """Overlapping spans that may be personal data."""
     if "@" in text or "(at)" in text or "[at]" in text:
         yield from ((m.start(), 0, m.end()) for m in SPELT.finditer(text))
+    if " dot " in text:
+        yield from ((m.start(), 0, m.end()) for m in SPOKEN.finditer(text))
     if DIGIT.search(text):
         yield from numbers(text)
 
@@ -129,38 +136,62 @@ def features(text: str, span: Span) -> list[float]:
         float(bool(cue and cue.search(before))), float(before[-1:].isalnum() or before[-1:] in tuple("+-./$=\"'")),
         float(after.isalnum() or after in tuple("%/=\"'")), float("@" in inside), float("at)" in inside or "at]" in inside),
         len(groups[1]) if len(groups) > 1 else 0, float(bool(CUT.match(text, end))), float(bool(CUT.match(text[max(0, start - 2) : start][::-1]))),
+        float(digits[:1] == "0"), float(bool(OTHER.search(before))), float(" dot " in inside), float(bool(DOMAIN_END.search(inside))),
     ]
 
 
+#: Spellings to learn from, by kind: "#" is any digit, "~" one from 2 to 9.
+#: Plain ones are personal wherever they stand, cued ones only after a word that announces them.
+PLAIN = {
+    0: ("user## (at) mail# (dot) com", "user##@ mail#.org", "j.user## [at] host# [dot] net", "user## at mail# dot com", "some.user at host dot co dot uk", "somebody at host dot org"),
+    3: ("(~##) ###-####", "~##-###-####", "~##.###.####", "0## #### ####", "0#### ######", "1-~##-###-####"),
+}
+CUED = {
+    0: ("user## [at] mail#.org",),
+    2: ("card",),
+    3: ("~## ### ####", "~#########", "0# ## ## ## ##", "0#########", "~###-####", "0### ### ###"),
+}
+#: Numbers and words that look alike but are not personal.
+HARMLESS = {
+    0: ("user## @ ##.x#", "look at this dot here", "stop at every dot on"),
+    2: ("################", "####.####.####.####", "#### #### #### ####"),
+    3: ("20##-0~-1#", "1#.0~.20##", "###.#####", "#.##.####", "#### ####", "### ### ###", "20## 20##", "#######", "##########", "############", "~## ### ####"),
+}
+ANNOUNCED = {0: ("email ", "write to "), 2: ("card ", "visa: "), 3: ("phone ", "Tel: ", "call ", "my number is ", "mobile ", "fax: ")}
+OTHERWISE = ("", "", "order number ", "invoice ", "serial ", "id ", "total ")
+
+
 def examples(texts: list[str], rng: np.random.Generator) -> Iterator[tuple[str, Span, int]]:
-    """Texts with one span put in, and whether it is personal: common spellings of
-    addresses and numbers, and of dates, amounts, versions and serial numbers.
+    """Texts with one span put in, and whether it is personal.
 
     Some of the numbers also stand side by side, where runs that cut one or join
-    two are not personal."""
-    some = lambda n: "".join(map(str, rng.integers(0, 10, n)))
+    two are not personal.  Each text gives equally many examples of a kind."""
+    digit = lambda m: str(rng.integers(2 if m[0] == "~" else 0, 10))
+    pick = lambda of: of[int(rng.integers(len(of)))]
+
+    def made(form: str) -> str:
+        if form != "card":
+            return re.sub("[#~]", digit, form)
+        digits = re.sub("#", digit, "#" * 15)
+        card = next(digits + str(d) for d in range(10) if luhn(digits + str(d)))
+        return ".".join(card[i : i + 4] for i in range(0, 16, 4))
+
     for text in texts:
         gap = text.find(" ", int(rng.integers(0, max(1, len(text)))))
         head, tail = text[max(0, gap + 1 - BEFORE) : gap + 1], text[gap + 1 : gap + 1 + BEFORE]
-        digits = some(15)
-        card = next(digits + str(d) for d in range(10) if luhn(digits + str(d)))
-        area, line = f"{rng.integers(200, 999)}", some(4)
-        user, host = f"user{some(2)}", f"mail{some(1)}"
-        forms = (
-            (0, 1, f"{user} (at) {host} (dot) com", ""), (0, 1, f"{user} [at] {host}.org", "email "), (0, 0, f"{user} @ {some(2)}.x{some(1)}", ""),
-            (2, 1, f"{card[:4]}.{card[4:8]}.{card[8:12]}.{card[12:]}", "card "), (2, 0, some(16), ""), (2, 0, f"{some(4)}.{some(4)}.{some(4)}.{some(4)}", ""),
-            (3, 1, f"({area}) {some(3)}-{line}", ""), (3, 1, f"{area}-{some(3)}-{line}", "phone "), (3, 1, f"{area}.{some(3)}.{line}", "call "),
-            (3, 0, f"20{some(2)}-0{rng.integers(1, 9)}-1{some(1)}", ""), (3, 0, some(int(rng.integers(7, 15))), ""), (3, 0, f"{some(3)}.{some(5)}", ""),
-            (3, 0, f"{some(1)}.{some(2)}.{some(4)}", ""), (3, 0, f"{some(4)} {some(4)}", ""), (3, 0, f"{some(3)} {some(3)} {some(3)}", ""),
-        )
-        for kind, good, made, cue in forms:
-            start = len(head) + len(cue)
-            yield head + cue + made + " " + tail, (start, kind, start + len(made)), good
+        for kind, announced in ANNOUNCED.items():
+            plain, cued = PLAIN.get(kind, ()), CUED[kind]
+            forms = [(f, pick(("", *announced)), 1) for f in plain] + [(f, pick(announced), 1) for f in cued]
+            for form, cue, good in forms + [(f, pick(OTHERWISE), 0) for f in HARMLESS[kind]]:
+                span, start = made(form), len(head) + len(cue)
+                yield head + cue + span + " " + tail, (start, kind, start + len(span)), good
         line, personal = head, set()
-        for place in rng.integers(3, len(forms), 3):
-            kind, good, made, _ = forms[place]
-            personal |= {(len(line), kind, len(line) + len(made))} if good else set()
-            line += made + " "
+        for _ in range(3):
+            forms, cues, good = pick(((PLAIN, ("",), 1), (CUED, ANNOUNCED[3], 1), (HARMLESS, ("",), 0)))
+            line += pick(cues)
+            span = made(pick(forms[3]))
+            personal |= {(len(line), 3, len(line) + len(span))} if good else set()
+            line += span + " "
         yield from ((line + tail, span, int(span in personal)) for span in numbers(line))
 
 
@@ -205,9 +236,15 @@ def train(texts: list[str], seed: int = 5) -> Judge:
 
 
 def learn(docs: DataFrame, sample: int = SAMPLE) -> Judge:
-    """Judge trained on up to ``sample`` documents, into which examples are set."""
-    rows = docs.where("text IS NOT NULL").select("text").limit(sample).collect()
-    return train(sorted(r[0] for r in rows))
+    """Judge trained on snippets of up to ``sample`` documents, into which examples are set.
+
+    Documents are drawn by hash, so their order does not matter, and the driver
+    gets 200 characters of each.
+    """
+    drawn = F.xxhash64("doc_id", "text")
+    start = F.pmod(drawn, F.greatest(F.length("text") - 200, F.lit(1))).cast("int") + 1
+    rows = docs.where("text IS NOT NULL").select(drawn.alias("drawn"), F.substring("text", start, F.lit(200)).alias("part"))
+    return train(sorted(part for _, part in rows.orderBy("drawn", "part").limit(sample).collect()))
 
 
 def written(spans: list[Span]) -> str:
