@@ -166,7 +166,8 @@ def assign(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataF
     total = cohorts.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     capacity = [total // shards + (s < total % shards) for s in range(shards)]
     linked = cohorts.groupBy("link").agg(F.sum("rows").alias("n")).where("n > 1").select("link")
-    homes = settle_whole(propagate(cohorts.join(linked, "link"), capacity, rounds), capacity)
+    # Stored, so that Spark knows its size and shuffles the texts for this join only if it is large.
+    homes = stored(docs.sparkSession, settle_whole(propagate(cohorts.join(linked, "link"), capacity, rounds), capacity), "shard-homes")
 
     # All other rows go where places are left.
     settled = rows.join(homes.withColumnRenamed("shard", "home"), ["link", "origin"], "left").fillna(-1, "home")
