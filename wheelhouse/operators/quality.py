@@ -13,8 +13,12 @@ REASONS = ("null_trip_id", "bad_start_time", "bad_end_time", "end_before_start",
 
 
 def dedup_trips(trips: DataFrame) -> DataFrame:
-    """Distinct raw rows over all columns; NULLs compare equal."""
-    return trips.distinct()
+    """Distinct raw rows over all columns; NULLs compare equal.
+
+    Rows are dealt out first: hardly any repeat within a file, so collecting
+    the distinct ones there would only hold the whole file in memory.
+    """
+    return trips.repartition(*trips.columns).distinct()
 
 
 def repeated_trip_ids(trips: DataFrame) -> DataFrame:
