@@ -12,7 +12,7 @@ from wheelhouse.functions.timeparse import loose_wall_clock
 from wheelhouse.operators.clean import CLEAN_RIDES_SQL, clean_rides
 from wheelhouse.operators.quality import reason_counts, validation_reason
 from wheelhouse.schemas import ANNUAL, CASUAL, RIDE_FACT_NAMES, STAGING_RIDES, TRIP_RECORDS
-from wheelhouse.sources.storage import land, publish, stored
+from wheelhouse.sources.storage import land, publish, side_by_side, stored
 
 
 #: Ends the message of the error that a missing value of a required column raises.
@@ -31,7 +31,8 @@ def validate_trips(spark: SparkSession, trips: DataFrame, path: str) -> DataFram
     """
     judged = trips.withColumn("reason", validation_reason(trips))
     routed = judged.withColumn("table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    routed.write.mode("overwrite").partitionBy("table").parquet(path)
+    with side_by_side(spark):
+        routed.write.mode("overwrite").partitionBy("table").parquet(path)
     schema = routed.schema
     stored_rows = spark.read.schema(schema).option("basePath", path).parquet(path)
     return reason_counts(stored_rows)
