@@ -24,10 +24,12 @@ def dedup_trips(trips: DataFrame) -> DataFrame:
 def repeated_trip_ids(trips: DataFrame) -> DataFrame:
     """Trip ids in two or more rows: rows, distinct versions and their files.
 
-    Versions are counted by first collapsing identical rows, so every step is
-    a partial aggregate; the file list per id holds distinct names only.
+    Versions are counted by first collapsing identical rows, which are brought
+    together before, as few repeat within a file; the file list per id holds
+    distinct names only.
     """
-    versions = trips.filter(F.col("trip_id").isNotNull()).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("c"))
+    known = trips.filter(F.col("trip_id").isNotNull()).repartition(*trips.columns)
+    versions = known.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("c"))
     return (
         versions.groupBy("trip_id")
         .agg(
