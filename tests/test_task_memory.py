@@ -38,7 +38,7 @@ spark.stop()
 """
 
 
-@pytest.mark.parametrize("name", ["dedup", "repeats", "validate", "partition"])
+@pytest.mark.parametrize("name", ["dedup", "repeats", "validate", "partition", "conform"])
 def test_a_task_does_not_hold_all_rows_it_reads(tmp_folder, name):
     log = Path(tmp_folder, "log")
     log.mkdir()

@@ -63,6 +63,8 @@ def conform_trips(spark: SparkSession, trips: DataFrame, path: str, marker: str
         loose_wall_clock("end_time").alias("End_Time"),
         "source_file",
     ).filter(F.col("Trip_Id").isNotNull() & F.col("Start_Time").isNotNull())
+    # A trip has few rows, seldom in one file: they are brought together before they are sorted and compared.
+    cleaned = cleaned.repartition("Trip_Id")
     row = F.struct(*cleaned.columns)
     filled = sum((F.col(c).isNotNull().cast("int") for c in cleaned.columns), F.lit(0))
     best = F.max(F.struct(F.col("source_file").contains(marker).alias("revised"), filled.alias("filled"), row.alias("row")))
